@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketlens.plans import game
+from marketlens.plans import buyers, game, items, market, outliers, quality, revenue
 from marketlens.plans import property as prop
 from marketlens.sources.tables import read_table
 
@@ -85,3 +85,183 @@ def listing_seasonality(spark: SparkSession, root: str) -> DataFrame:
 
 def locality_market_summary(spark: SparkSession, root: str) -> DataFrame:
     return prop.locality_market_summary(*_t(spark, root, "flats", "listings", "localities"))
+
+
+# Players, buyers and revenue -----------------------------------------------------------------
+
+
+def payer_share_by_server(spark: SparkSession, root: str) -> DataFrame:
+    (players,) = _t(spark, root, "players")
+    return game.payer_share_by_server(players)
+
+
+def payer_share_by_registration_month(spark: SparkSession, root: str) -> DataFrame:
+    players, purchases = _t(spark, root, "players", "purchases")
+    return game.payer_share_by_registration_month(players, purchases)
+
+
+def non_buyers_by_race(spark: SparkSession, root: str) -> DataFrame:
+    return game.non_buyers_by_race(*_t(spark, root, "races", "players", "purchases"))
+
+
+def buyer_purchase_summary(spark: SparkSession, root: str) -> DataFrame:
+    return buyers.buyer_purchase_summary(*_t(spark, root, "purchases"))
+
+
+def buyer_purchase_days(spark: SparkSession, root: str) -> DataFrame:
+    return buyers.buyer_purchase_days(*_t(spark, root, "purchases"))
+
+
+def buyer_gap_deciles(spark: SparkSession, root: str) -> DataFrame:
+    return buyers.buyer_gap_deciles(*_t(spark, root, "purchases"))
+
+
+def buyer_spend_deciles(spark: SparkSession, root: str) -> DataFrame:
+    return buyers.buyer_spend_deciles(*_t(spark, root, "purchases"))
+
+
+def revenue_concentration(spark: SparkSession, root: str) -> DataFrame:
+    return buyers.revenue_concentration(*_t(spark, root, "purchases"))
+
+
+def buyer_sessions(spark: SparkSession, root: str) -> DataFrame:
+    return buyers.buyer_sessions(*_t(spark, root, "purchases"))
+
+
+def purchase_frequency_by_race(spark: SparkSession, root: str) -> DataFrame:
+    return buyers.purchase_frequency_by_race(*_t(spark, root, "purchases", "players", "races"))
+
+
+def daily_revenue(spark: SparkSession, root: str) -> DataFrame:
+    return revenue.daily_revenue(*_t(spark, root, "purchases"))
+
+
+def monthly_revenue_by_race(spark: SparkSession, root: str) -> DataFrame:
+    return revenue.monthly_revenue_by_race(*_t(spark, root, "purchases", "players", "races"))
+
+
+def revenue_running_total(spark: SparkSession, root: str) -> DataFrame:
+    return revenue.revenue_running_total(*_t(spark, root, "purchases"))
+
+
+def purchase_hour_profile(spark: SparkSession, root: str) -> DataFrame:
+    return revenue.purchase_hour_profile(*_t(spark, root, "purchases"))
+
+
+def buyer_monthly_retention(spark: SparkSession, root: str) -> DataFrame:
+    return revenue.buyer_monthly_retention(*_t(spark, root, "purchases"))
+
+
+# Items -----------------------------------------------------------------------------------------
+
+
+def top_items_per_race(spark: SparkSession, root: str) -> DataFrame:
+    return items.top_items_per_race(*_t(spark, root, "purchases", "players", "races", "item_catalog"))
+
+
+def item_popularity_by_payer(spark: SparkSession, root: str) -> DataFrame:
+    return items.item_popularity_by_payer(*_t(spark, root, "purchases", "players", "item_catalog"))
+
+
+def item_amount_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    return items.item_amount_quantiles(*_t(spark, root, "purchases"))
+
+
+def approx_item_buyers(spark: SparkSession, root: str) -> DataFrame:
+    return items.approx_item_buyers(*_t(spark, root, "purchases"))
+
+
+def approx_daily_buyers(spark: SparkSession, root: str) -> DataFrame:
+    return items.approx_daily_buyers(*_t(spark, root, "purchases"))
+
+
+def approx_amount_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    return items.approx_amount_quantiles(*_t(spark, root, "purchases"))
+
+
+def heavy_hitter_items(spark: SparkSession, root: str) -> DataFrame:
+    return items.heavy_hitter_items(*_t(spark, root, "purchases"))
+
+
+# Data quality ----------------------------------------------------------------------------------
+
+
+def game_input_validation(spark: SparkSession, root: str) -> DataFrame:
+    return quality.game_input_validation(*_t(spark, root, "players", "races", "purchases", "item_catalog"))
+
+
+def property_input_validation(spark: SparkSession, root: str) -> DataFrame:
+    return quality.property_input_validation(*_t(spark, root, "flats", "listings", "localities", "settlement_types"))
+
+
+def duplicate_deliveries(spark: SparkSession, root: str) -> DataFrame:
+    return quality.duplicate_deliveries(*_t(spark, root, "purchases"))
+
+
+def late_arrival_profile(spark: SparkSession, root: str) -> DataFrame:
+    return quality.late_arrival_profile(*_t(spark, root, "purchases"))
+
+
+# Property market, further analyses -------------------------------------------------------------
+
+_STAR = ("flats", "listings", "localities", "settlement_types")
+
+
+def locality_duration_segments(spark: SparkSession, root: str) -> DataFrame:
+    return market.locality_duration_segments(*_t(spark, root, *_STAR))
+
+
+def seasonality_by_year(spark: SparkSession, root: str) -> DataFrame:
+    return market.seasonality_by_year(*_t(spark, root, *_STAR))
+
+
+def price_per_sqm_by_rooms(spark: SparkSession, root: str) -> DataFrame:
+    return market.price_per_sqm_by_rooms(*_t(spark, root, "flats", "listings", "localities"))
+
+
+def floor_position_premium(spark: SparkSession, root: str) -> DataFrame:
+    return market.floor_position_premium(*_t(spark, root, "flats", "listings", "localities"))
+
+
+def sold_share_by_settlement_type(spark: SparkSession, root: str) -> DataFrame:
+    return market.sold_share_by_settlement_type(*_t(spark, root, "flats", "listings", "settlement_types"))
+
+
+def locality_price_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    return market.locality_price_quantiles(*_t(spark, root, "flats", "listings", "localities"))
+
+
+def approx_locality_price_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    return market.approx_locality_price_quantiles(*_t(spark, root, "flats", "listings", "localities"))
+
+
+def monthly_median_price_per_sqm(spark: SparkSession, root: str) -> DataFrame:
+    return market.monthly_median_price_per_sqm(*_t(spark, root, "flats", "listings", "localities"))
+
+
+def days_on_market_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    return market.days_on_market_quantiles(*_t(spark, root, *_STAR))
+
+
+def listing_price_percent_rank(spark: SparkSession, root: str) -> DataFrame:
+    return market.listing_price_percent_rank(*_t(spark, root, "flats", "listings"))
+
+
+def active_listings_monthly(spark: SparkSession, root: str) -> DataFrame:
+    return market.active_listings_monthly(*_t(spark, root, "listings"))
+
+
+def sample_listings_by_locality(spark: SparkSession, root: str) -> DataFrame:
+    return market.sample_listings_by_locality(*_t(spark, root, "flats", "listings", "localities"))
+
+
+def flat_percentile_limits(spark: SparkSession, root: str) -> DataFrame:
+    return outliers.flat_percentile_limits(*_t(spark, root, "flats"))
+
+
+def flat_outlier_flags(spark: SparkSession, root: str) -> DataFrame:
+    return outliers.flat_outlier_flags(*_t(spark, root, "flats"))
+
+
+def iterative_outlier_trim(spark: SparkSession, root: str) -> DataFrame:
+    return outliers.iterative_outlier_trim(*_t(spark, root, "flats"))
