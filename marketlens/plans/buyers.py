@@ -223,7 +223,7 @@ FROM r
 BUYER_SESSIONS_SQL = f"""
 WITH e AS (
   SELECT DISTINCT transaction_id, id, amount,
-         CAST(day AS TIMESTAMP) + CAST(time AS TIME) AS event_at
+         (day + CAST(time AS TIME)) AS event_at
   FROM (SELECT *, {_DAY} AS day FROM purchases) WHERE day IS NOT NULL AND {_TIME_OK}
 ), g AS (
   SELECT *, CASE WHEN lag(event_at) OVER w IS NULL

@@ -231,7 +231,7 @@ _DAY = (
     "THEN CAST(try_strptime(date, '%Y-%m-%d') AS DATE) END"
 )
 _TIME_OK = "coalesce(regexp_full_match(time, '([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]'), false)"
-_DELAY_US = "(epoch_us(received_at) - epoch_us(CAST(day AS TIMESTAMP) + CAST(time AS TIME)))"
+_DELAY_US = "(epoch_us(received_at) - epoch_us((day + CAST(time AS TIME))))"
 
 GAME_INPUT_VALIDATION_SQL = f"""
 WITH p AS (SELECT *, {_DAY} AS day FROM purchases)

@@ -174,5 +174,5 @@ SELECT c.cohort_month, datediff('month', c.cohort_month, a.month)::INTEGER AS mo
        s.cohort_size::BIGINT AS cohort_size, count(*)::BIGINT AS active_buyers,
        count(*)::DOUBLE / s.cohort_size AS retention
 FROM a JOIN c ON c.id = a.id JOIN s ON s.cohort_month = c.cohort_month
-GROUP BY 1, 2, 3
+GROUP BY c.cohort_month, months_since, s.cohort_size
 """
