@@ -70,3 +70,14 @@ def add_days(d: Column | str, days: Column | str) -> Column:
 def iso_weekday(d: Column | str) -> Column:
     """1 for Monday to 7 for Sunday."""
     return F.weekday(_col(d)) + 1
+
+
+def utc_day(ts: Column | str) -> Column:
+    """The UTC calendar day of a timestamp, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(_col(ts)) / F.lit(SECONDS_PER_DAY * MICROS_PER_SECOND)).cast("int"))
+
+
+def utc_hour_start(ts: Column | str) -> Column:
+    """The timestamp of the start of the UTC hour of a timestamp."""
+    us = F.unix_micros(_col(ts))
+    return F.timestamp_micros(us - F.pmod(us, F.lit(MICROS_PER_HOUR)))

@@ -8,11 +8,18 @@ result as a lazily planned DataFrame.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from marketlens.plans import buyers, game, items, market, outliers, quality, revenue
+from marketlens.functions.dates import utc_day
+from marketlens.plans import buyers, game, items, loads, market, outliers, quality, reports, revenue
 from marketlens.plans import property as prop
+from marketlens.session import output_dir
+from marketlens.sources.store import VersionedTable
 from marketlens.sources.tables import read_table
+from marketlens.streaming import purchases as streams
 
 
 def _t(spark: SparkSession, root: str, *names: str) -> list[DataFrame]:
@@ -265,3 +272,113 @@ def flat_outlier_flags(spark: SparkSession, root: str) -> DataFrame:
 
 def iterative_outlier_trim(spark: SparkSession, root: str) -> DataFrame:
     return outliers.iterative_outlier_trim(*_t(spark, root, "flats"))
+
+
+# Loads, report runs and streams ----------------------------------------------------------------
+#
+# These jobs write tables.  They go under output_dir(spark, ...), in a folder per
+# job and snapshot, so a rerun on the same snapshot finds its own earlier commits
+# and checkpoints and resumes from them.
+
+
+def _out(spark: SparkSession, job: str, root: str) -> str:
+    return output_dir(spark, f"{job}/{hashlib.sha1(root.rstrip('/').encode()).hexdigest()[:16]}")
+
+
+def stream_source(root: str, name: str) -> str:
+    """A file-stream glob matching the Parquet file or folder of table ``name`` in ``root``."""
+    return f"{root.rstrip('/')}/{{{name}.parquet}}"
+
+
+def purchases_clean_load(spark: SparkSession, root: str) -> DataFrame:
+    (purchases,) = _t(spark, root, "purchases")
+    out = _out(spark, "purchases_clean_load", root)
+    clean = VersionedTable(spark, f"{out}/clean", loads.CLEAN_PURCHASES)
+    quarantine = VersionedTable(spark, f"{out}/quarantine", loads.QUARANTINE)
+    return loads.load_clean_purchases(purchases, clean, quarantine)
+
+
+def purchases_merge_upsert(spark: SparkSession, root: str, daily_batches: int = 7) -> DataFrame:
+    """Builds the clean table by merges from empty: one batch of everything received before the
+    last ``daily_batches`` UTC receipt days, then one batch per remaining day, then the last day
+    merged again (which changes nothing)."""
+    (purchases,) = _t(spark, root, "purchases")
+    out = _out(spark, "purchases_merge_upsert", root)
+    clean = VersionedTable(spark, f"{out}/clean", loads.CLEAN_PURCHASES)
+    quarantine = VersionedTable(spark, f"{out}/quarantine", loads.QUARANTINE)
+    received = purchases.withColumn("_received_day", utc_day("received_at"))
+    # One row per receipt day: bounded by the calendar span.
+    days = sorted(r[0] for r in received.select("_received_day").distinct().collect())
+    tail = days[-daily_batches:]
+    first = received.where(F.col("_received_day") < F.lit(tail[0])) if tail else received
+    loads.merge_purchase_batch(first.drop("_received_day"), clean, quarantine, f"before:{tail[0] if tail else 'end'}")
+    for day in tail + tail[-1:]:
+        batch = received.where(F.col("_received_day") == F.lit(day)).drop("_received_day")
+        loads.merge_purchase_batch(batch, clean, quarantine, f"received:{day}")
+    return clean.read()
+
+
+def listings_enriched_load(spark: SparkSession, root: str) -> DataFrame:
+    tables = _t(spark, root, *_STAR)
+    table = VersionedTable(spark, _out(spark, "listings_enriched_load", root), loads.ENRICHED_LISTINGS)
+    return loads.load_enriched_listings(*tables, table)
+
+
+def game_report_run(spark: SparkSession, root: str) -> DataFrame:
+    return reports.game_report(spark, root, _out(spark, "game_report_run", root))
+
+
+def property_report_run(spark: SparkSession, root: str) -> DataFrame:
+    return reports.property_report(spark, root, _out(spark, "property_report_run", root))
+
+
+def _stream_tables(spark: SparkSession, job: str, root: str):
+    out = _out(spark, job, root)
+    return out, f"{out}/_checkpoint"
+
+
+def purchases_stream_ingest(spark: SparkSession, root: str) -> DataFrame:
+    out, cp = _stream_tables(spark, "purchases_stream_ingest", root)
+    clean = VersionedTable(spark, f"{out}/clean", loads.CLEAN_PURCHASES)
+    quarantine = VersionedTable(spark, f"{out}/quarantine", loads.QUARANTINE)
+    return streams.ingest_purchases(spark, stream_source(root, "purchases"), clean, quarantine, cp)
+
+
+def stream_daily_revenue(spark: SparkSession, root: str) -> DataFrame:
+    out, cp = _stream_tables(spark, "stream_daily_revenue", root)
+    state = VersionedTable(spark, f"{out}/state", streams.DAILY_STATE)
+    late = VersionedTable(spark, f"{out}/late", streams.LATE_STATE)
+    return streams.stream_daily_revenue(spark, stream_source(root, "purchases"), state, late, cp)
+
+
+def stream_hourly_zero_share(spark: SparkSession, root: str) -> DataFrame:
+    out, cp = _stream_tables(spark, "stream_hourly_zero_share", root)
+    state = VersionedTable(spark, f"{out}/state", streams.HOURLY_STATE)
+    return streams.stream_hourly_zero_share(spark, stream_source(root, "purchases"), state, cp)
+
+
+def stream_payer_activity(spark: SparkSession, root: str) -> DataFrame:
+    (players,) = _t(spark, root, "players")
+    out, cp = _stream_tables(spark, "stream_payer_activity", root)
+    state = VersionedTable(spark, f"{out}/state", streams.BUYER_STATE)
+    return streams.stream_payer_activity(spark, stream_source(root, "purchases"), players, state, cp)
+
+
+def stream_item_popularity(spark: SparkSession, root: str) -> DataFrame:
+    (item_catalog,) = _t(spark, root, "item_catalog")
+    out, cp = _stream_tables(spark, "stream_item_popularity", root)
+    state = VersionedTable(spark, f"{out}/state", streams.PAIR_STATE)
+    return streams.stream_item_popularity(spark, stream_source(root, "purchases"), item_catalog, state, cp)
+
+
+def stream_buyer_sessions(spark: SparkSession, root: str) -> DataFrame:
+    out, cp = _stream_tables(spark, "stream_buyer_sessions", root)
+    events = VersionedTable(spark, f"{out}/events", streams.EVENT_STATE)
+    late = VersionedTable(spark, f"{out}/late", streams.LATE_STATE)
+    return streams.stream_buyer_sessions(spark, stream_source(root, "purchases"), events, late, cp)
+
+
+def stream_listing_publications(spark: SparkSession, root: str) -> DataFrame:
+    out, cp = _stream_tables(spark, "stream_listing_publications", root)
+    state = VersionedTable(spark, f"{out}/state", streams.PUBLICATION_STATE)
+    return streams.stream_listing_publications(spark, stream_source(root, "listings"), state, cp)

@@ -14,6 +14,7 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
 }
 
 
@@ -58,3 +59,15 @@ def materialize(df):
     """
     checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def output_dir(spark: SparkSession, name: str) -> str:
+    """Folder for the tables a job writes: ``spark.marketlens.output.dir`` or the warehouse.
+
+    Like the checkpoint folder it must be shared by every executor on a cluster.
+    """
+    conf = spark.conf
+    root = conf.get("spark.marketlens.output.dir", None) or (
+        conf.get("spark.sql.warehouse.dir").rstrip("/") + "/marketlens"
+    )
+    return f"{root.rstrip('/')}/{name}"

@@ -17,8 +17,10 @@ from marketlens.sources.schemas import SCHEMAS
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     session = local_session(cores=8, shuffle_partitions=8, app="marketlens-tests")
+    # Tables written by the load, report and stream jobs go to a folder of this test run.
+    session.conf.set("spark.marketlens.output.dir", str(tmp_path_factory.mktemp("output")))
     yield session
 
 
@@ -35,18 +37,45 @@ def sf001(data_dir) -> str:
     return os.path.join(data_dir, "sf0.01")
 
 
-@pytest.fixture(scope="session")
-def duck_sf001(sf001):
+def duck_views(folder: str):
+    """A DuckDB connection with every input table of ``folder`` registered as a view."""
     duckdb = pytest.importorskip("duckdb")
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for name in SCHEMAS:
-        path = os.path.join(sf001, f"{name}.parquet")
+        path = os.path.join(folder, f"{name}.parquet")
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
+    return con
+
+
+@pytest.fixture(scope="session")
+def duck_sf001(sf001):
+    con = duck_views(sf001)
     yield con
     con.close()
 
 
+@pytest.fixture(scope="session")
+def odd(data_dir) -> str:
+    """The small snapshot with NULLs, repeated rows and repeated keys."""
+    return os.path.join(data_dir, "odd")
+
+
+@pytest.fixture(scope="session")
+def snapshots(data_dir):
+    """Lazily opened DuckDB connections per snapshot name."""
+    opened = {}
+
+    def get(name: str):
+        if name not in opened:
+            opened[name] = duck_views(os.path.join(data_dir, name))
+        return opened[name]
+
+    yield get
+    for con in opened.values():
+        con.close()
+
+
 def _norm(v):
     if isinstance(v, dt.datetime) and v.tzinfo is not None:
         return v.astimezone(dt.timezone.utc).replace(tzinfo=None)
