@@ -174,6 +174,10 @@ def item_amount_quantiles(spark: SparkSession, root: str) -> DataFrame:
     return items.item_amount_quantiles(*_t(spark, root, "purchases"))
 
 
+def item_pair_copurchase(spark: SparkSession, root: str) -> DataFrame:
+    return items.item_pair_copurchase(*_t(spark, root, "purchases"))
+
+
 def approx_item_buyers(spark: SparkSession, root: str) -> DataFrame:
     return items.approx_item_buyers(*_t(spark, root, "purchases"))
 

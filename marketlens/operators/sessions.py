@@ -1,9 +1,11 @@
-"""Inactivity-gap sessions per entity, split by day so no entity lands in one task.
+"""Inactivity-gap sessions per entity, split into time chunks so no entity lands in one task.
 
 A new session starts at an event whose gap to the entity's previous event
-exceeds the limit.  The previous event is found inside the (entity, day) chunk,
-or, for a chunk's first event, from the chunk summaries ordered by day, which
-hold at most one row per entity and calendar day.  Session numbers are the
+exceeds the limit.  The previous event is found inside the (entity, chunk) of
+fixed width (an hour by default), or, for a chunk's first event, from the
+chunk summaries ordered by time, which hold at most one row per entity and
+chunk: even a player with a third of all events is spread over every hour in
+which they were active.  Session numbers are the
 running count of starts, again split into a per-chunk offset and a
 within-chunk running sum.
 """
@@ -20,6 +22,7 @@ def sessionize(
     time: str,
     tiebreak: str,
     gap_seconds: int = 1800,
+    chunk_seconds: int = 3600,
 ) -> DataFrame:
     """Add ``session`` (1-based per entity) to each event.
 
@@ -28,14 +31,14 @@ def sessionize(
     """
     gap_us = gap_seconds * 1_000_000
     ev = events.withColumn("_us", F.unix_micros(F.col(time))).withColumn(
-        "_chunk", F.floor(F.col("_us") / F.lit(86_400_000_000)).cast("long")
+        "_chunk", F.floor(F.col("_us") / F.lit(chunk_seconds * 1_000_000)).cast("long")
     )
     in_chunk = Window.partitionBy(entity, "_chunk").orderBy("_us", tiebreak)
     ev = ev.withColumn("_prev", F.lag("_us").over(in_chunk))
 
     chunks = ev.groupBy(entity, "_chunk").agg(F.max("_us").alias("_last"))
-    by_day = Window.partitionBy(entity).orderBy("_chunk")
-    chunks = chunks.withColumn("_prev_chunk_last", F.lag("_last").over(by_day)).drop("_last")
+    by_chunk = Window.partitionBy(entity).orderBy("_chunk")
+    chunks = chunks.withColumn("_prev_chunk_last", F.lag("_last").over(by_chunk)).drop("_last")
 
     ev = ev.join(chunks, [entity, "_chunk"], "inner")
     prev = F.coalesce(F.col("_prev"), F.col("_prev_chunk_last"))
@@ -44,7 +47,7 @@ def sessionize(
     starts = ev.groupBy(entity, "_chunk").agg(F.sum("_start").alias("_starts"))
     starts = starts.withColumn(
         "_offset",
-        F.coalesce(F.sum("_starts").over(by_day.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)),
+        F.coalesce(F.sum("_starts").over(by_chunk.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)),
     ).drop("_starts")
     ev = ev.withColumn("_run", F.sum("_start").over(in_chunk.rowsBetween(Window.unboundedPreceding, 0)))
     return (

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from marketlens.functions.dates import parse_day
 from marketlens.functions.labels import payer_category
 from marketlens.functions.ratios import ratio
+from marketlens.operators.cooccurrence import pair_counts
 from marketlens.operators.percentiles import discrete_percentiles
 from marketlens.plans.game import item_buyer_pairs
 
@@ -137,6 +138,38 @@ def heavy_hitter_items(purchases: DataFrame, share: float = 0.01) -> DataFrame:
     ).select("item_code", F.col("approx_sales").cast("long").alias("approx_sales"))
 
 
+def item_pair_copurchase(purchases: DataFrame, min_baskets: int = 20) -> DataFrame:
+    """Pairs of item codes found together in at least ``min_baskets`` baskets.
+
+    A basket is the set of distinct item codes one player bought on one valid
+    day.  An item in fewer than ``min_baskets`` baskets cannot be in such a
+    pair, so those items are left out before pairs are counted (exactly, per
+    task, by the co-occurrence operator).  support = baskets / all baskets;
+    confidence_a_to_b = baskets / baskets holding item_a.
+    """
+    baskets = (
+        purchases.where(F.col("item_code").isNotNull())
+        .select("id", parse_day("date").alias("day"), "item_code")
+        .where(F.col("day").isNotNull())
+        .distinct()
+    )
+    per_item = baskets.groupBy("item_code").agg(F.count(F.lit(1)).alias("_item_baskets"))
+    frequent = per_item.where(F.col("_item_baskets") >= min_baskets)
+    total = baskets.select("id", "day").distinct().agg(F.count(F.lit(1))).scalar()
+    pairs = pair_counts(baskets.join(frequent.select("item_code"), "item_code", "left_semi"), ["id", "day"], "item_code")
+    return (
+        pairs.where(F.col("baskets") >= min_baskets)
+        .join(frequent.withColumnRenamed("item_code", "item_a"), "item_a", "inner")
+        .select(
+            "item_a",
+            "item_b",
+            F.col("baskets").cast("long").alias("baskets"),
+            ratio("baskets", total).alias("support"),
+            ratio("baskets", "_item_baskets").alias("confidence_a_to_b"),
+        )
+    )
+
+
 # Reference SQL (DuckDB) over the raw tables, registered as views under their names.
 
 _DAY = (
@@ -188,3 +221,19 @@ SELECT item_code, count(*)::BIGINT AS approx_sales
 FROM purchases WHERE item_code IS NOT NULL
 GROUP BY item_code HAVING count(*) >= 0.01 * (SELECT count(*) FROM purchases)
 """
+
+ITEM_PAIR_COPURCHASE_SQL = f"""
+WITH b AS (
+  SELECT DISTINCT id, {_DAY} AS day, item_code FROM purchases WHERE item_code IS NOT NULL
+), v AS (SELECT * FROM b WHERE day IS NOT NULL),
+n AS (SELECT count(*) AS baskets FROM (SELECT DISTINCT id, day FROM v)),
+i AS (SELECT item_code, count(*) AS baskets FROM v GROUP BY item_code),
+p AS (
+  SELECT x.item_code AS item_a, y.item_code AS item_b, count(*) AS baskets
+  FROM v x JOIN v y ON x.id = y.id AND x.day = y.day AND x.item_code < y.item_code
+  GROUP BY 1, 2 HAVING count(*) >= 20
+)
+SELECT p.item_a, p.item_b, p.baskets::BIGINT AS baskets, p.baskets::DOUBLE / n.baskets AS support,
+       p.baskets::DOUBLE / i.baskets AS confidence_a_to_b
+FROM p, n, i WHERE i.item_code = p.item_a
+"""
