@@ -106,11 +106,24 @@ def approx_item_buyers(purchases: DataFrame, rsd: float = 0.01, exact_below: int
     )
 
 
-def approx_daily_buyers(purchases: DataFrame, rsd: float = 0.005) -> DataFrame:
-    """Exact rows and HyperLogLog++ estimated distinct buyers per valid event day."""
+def approx_daily_buyers(purchases: DataFrame, rsd: float = 0.005, exact_below: int = 1000) -> DataFrame:
+    """Exact rows and estimated distinct buyers per valid event day, exact for days with few buyers.
+
+    HyperLogLog++ at relative standard deviation ``rsd`` estimates each day;
+    days whose estimate is under ``exact_below`` are recounted exactly, since a
+    relative bound leaves no room for error on a small count.
+    """
     days = purchases.select("id", parse_day("date").alias("day")).where(F.col("day").isNotNull())
-    return days.groupBy("day").agg(
-        F.count(F.lit(1)).alias("purchases"), F.approx_count_distinct("id", rsd).cast("long").alias("approx_buyers")
+    estimates = days.groupBy("day").agg(
+        F.count(F.lit(1)).alias("purchases"), F.approx_count_distinct("id", rsd).alias("_approx")
+    )
+    small = estimates.where(F.col("_approx") < exact_below).select("day")
+    # The recount covers only days with a small estimate: at most exact_below buyers each.
+    exact = days.join(small, "day", "left_semi").groupBy("day").agg(F.count_distinct("id").alias("_exact"))
+    return estimates.join(exact, "day", "left").select(
+        "day",
+        F.col("purchases").cast("long").alias("purchases"),
+        F.coalesce("_exact", "_approx").cast("long").alias("approx_buyers"),
     )
 
 

@@ -74,3 +74,25 @@ SELECT lv.p::DOUBLE AS p,
        (SELECT x FROM c WHERE rn = ceil(lv.p * n)) AS ceiling_height
 FROM lv
 """
+
+FLAT_OUTLIER_FLAGS_SQL = """
+WITH lim AS (
+  SELECT
+    (SELECT total_area FROM (SELECT total_area, row_number() OVER (ORDER BY total_area) AS rn,
+       count(*) OVER () AS n FROM flats WHERE total_area IS NOT NULL) WHERE rn = ceil(0.99 * n)) AS area_hi,
+    (SELECT rooms FROM (SELECT rooms, row_number() OVER (ORDER BY rooms) AS rn,
+       count(*) OVER () AS n FROM flats WHERE rooms IS NOT NULL) WHERE rn = ceil(0.99 * n)) AS rooms_hi,
+    (SELECT balcony FROM (SELECT balcony, row_number() OVER (ORDER BY balcony) AS rn,
+       count(*) OVER () AS n FROM flats WHERE balcony IS NOT NULL) WHERE rn = ceil(0.99 * n)) AS balcony_hi,
+    (SELECT ceiling_height FROM (SELECT ceiling_height, row_number() OVER (ORDER BY ceiling_height) AS rn,
+       count(*) OVER () AS n FROM flats WHERE ceiling_height IS NOT NULL) WHERE rn = ceil(0.99 * n)) AS ceiling_hi,
+    (SELECT ceiling_height FROM (SELECT ceiling_height, row_number() OVER (ORDER BY ceiling_height) AS rn,
+       count(*) OVER () AS n FROM flats WHERE ceiling_height IS NOT NULL) WHERE rn = ceil(0.01 * n)) AS ceiling_lo
+)
+SELECT f.id, f.total_area >= l.area_hi AS area_high, f.rooms >= l.rooms_hi AS rooms_high,
+       f.balcony >= l.balcony_hi AS balcony_high, f.ceiling_height >= l.ceiling_hi AS ceiling_high,
+       f.ceiling_height <= l.ceiling_lo AS ceiling_low,
+       coalesce(f.total_area < l.area_hi AND f.rooms < l.rooms_hi AND f.balcony < l.balcony_hi
+                AND f.ceiling_height < l.ceiling_hi AND f.ceiling_height > l.ceiling_lo, false) AS kept_at_1_99
+FROM flats f, lim l
+"""
