@@ -178,6 +178,14 @@ def item_pair_copurchase(spark: SparkSession, root: str) -> DataFrame:
     return items.item_pair_copurchase(*_t(spark, root, "purchases"))
 
 
+def payer_conversion_by_first_item(spark: SparkSession, root: str) -> DataFrame:
+    return items.payer_conversion_by_first_item(*_t(spark, root, "purchases", "players", "item_catalog"))
+
+
+def item_repeat_buyers(spark: SparkSession, root: str) -> DataFrame:
+    return items.item_repeat_buyers(*_t(spark, root, "purchases", "item_catalog"))
+
+
 def approx_item_buyers(spark: SparkSession, root: str) -> DataFrame:
     return items.approx_item_buyers(*_t(spark, root, "purchases"))
 
@@ -314,8 +322,10 @@ def purchases_merge_upsert(spark: SparkSession, root: str, daily_batches: int =
     # One row per receipt day: bounded by the calendar span.
     days = sorted(r[0] for r in received.select("_received_day").distinct().collect())
     tail = days[-daily_batches:]
-    first = received.where(F.col("_received_day") < F.lit(tail[0])) if tail else received
-    loads.merge_purchase_batch(first.drop("_received_day"), clean, quarantine, f"before:{tail[0] if tail else 'end'}")
+    if not tail:
+        return loads.merge_purchase_batch(purchases, clean, quarantine, "empty")
+    first = received.where(F.col("_received_day") < F.lit(tail[0]))
+    loads.merge_purchase_batch(first.drop("_received_day"), clean, quarantine, f"before:{tail[0]}")
     for day in tail + tail[-1:]:
         batch = received.where(F.col("_received_day") == F.lit(day)).drop("_received_day")
         loads.merge_purchase_batch(batch, clean, quarantine, f"received:{day}")

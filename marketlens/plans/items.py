@@ -183,6 +183,43 @@ def item_pair_copurchase(purchases: DataFrame, min_baskets: int = 20) -> DataFra
     )
 
 
+def payer_conversion_by_first_item(purchases: DataFrame, players: DataFrame, item_catalog: DataFrame) -> DataFrame:
+    """Known buyers grouped by the item of their first positive purchase: buyers, payers, payer share.
+
+    The first purchase is the earliest valid day, ties broken by the lowest
+    transaction id; ``min_by`` over that order is combined map-side, so a
+    player with many purchases never meets a window.  Uncatalogued codes keep
+    a NULL name.
+    """
+    first = (
+        purchases.where(F.col("amount") > 0)
+        .select("id", "transaction_id", "item_code", parse_day("date").alias("day"))
+        .where(F.col("day").isNotNull())
+        .groupBy("id")
+        .agg(F.min_by("item_code", F.struct("day", "transaction_id")).alias("item_code"))
+    )
+    known = first.join(players.select("id", "payer"), "id", "inner")
+    per_item = known.groupBy("item_code").agg(
+        F.count(F.lit(1)).alias("buyers"), F.count_if(F.col("payer") == 1).alias("payers")
+    )
+    return per_item.join(item_catalog, "item_code", "left").select(
+        "item_code", "game_items", "buyers", "payers", ratio("payers", "buyers").alias("payer_share")
+    )
+
+
+def item_repeat_buyers(purchases: DataFrame, item_catalog: DataFrame) -> DataFrame:
+    """Per catalogued item: distinct buyers, those with two or more purchase rows of it, and their share."""
+    per_item = (
+        item_buyer_pairs(purchases)
+        .where(F.col("item_code").isNotNull())
+        .groupBy("item_code")
+        .agg(F.count(F.lit(1)).alias("buyers"), F.count_if(F.col("rows") >= 2).alias("repeat_buyers"))
+    )
+    return per_item.join(item_catalog, "item_code", "inner").select(
+        "item_code", "game_items", "buyers", "repeat_buyers", ratio("repeat_buyers", "buyers").alias("repeat_share")
+    )
+
+
 # Reference SQL (DuckDB) over the raw tables, registered as views under their names.
 
 _DAY = (
@@ -250,3 +287,27 @@ SELECT p.item_a, p.item_b, p.baskets::BIGINT AS baskets, p.baskets::DOUBLE / n.b
        p.baskets::DOUBLE / i.baskets AS confidence_a_to_b
 FROM p, n, i WHERE i.item_code = p.item_a
 """
+
+PAYER_CONVERSION_BY_FIRST_ITEM_SQL = f"""
+WITH p AS (
+  SELECT id, transaction_id, item_code, {_DAY} AS day FROM purchases WHERE amount > 0
+), f AS (
+  SELECT id, item_code, row_number() OVER (PARTITION BY id ORDER BY day, transaction_id) AS rn
+  FROM p WHERE day IS NOT NULL
+)
+SELECT f.item_code, i.game_items, count(*)::BIGINT AS buyers,
+       (count(*) FILTER (WHERE u.payer = 1))::BIGINT AS payers,
+       (count(*) FILTER (WHERE u.payer = 1))::DOUBLE / count(*) AS payer_share
+FROM f JOIN players u ON u.id = f.id LEFT JOIN item_catalog i ON i.item_code = f.item_code
+WHERE f.rn = 1
+GROUP BY f.item_code, i.game_items
+"""
+
+ITEM_REPEAT_BUYERS_SQL = """
+WITH b AS (SELECT item_code, id, count(*) AS n FROM purchases WHERE item_code IS NOT NULL GROUP BY 1, 2)
+SELECT b.item_code, i.game_items, count(*)::BIGINT AS buyers,
+       (count(*) FILTER (WHERE n >= 2))::BIGINT AS repeat_buyers,
+       (count(*) FILTER (WHERE n >= 2))::DOUBLE / count(*) AS repeat_share
+FROM b JOIN item_catalog i ON i.item_code = b.item_code
+GROUP BY b.item_code, i.game_items
+"""
