@@ -17,6 +17,21 @@ RECOMMENDED_CONF = {
     "spark.ui.showConsoleProgress": "false",
 }
 
+# Additional settings for large clusters, on top of RECOMMENDED_CONF.  Shuffles start with many
+# partitions and AQE coalesces them to about the advisory size; scans split files at the same
+# size; a skewed partition (one hot item, the main city, a heavy player) is split when it is
+# several times larger than the median.  Broadcasts are left to Spark's size estimate, which
+# only the fixed-size dimension tables stay under.
+CLUSTER_CONF = {
+    "spark.sql.shuffle.partitions": "8000",
+    "spark.sql.adaptive.coalescePartitions.parallelismFirst": "false",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "4",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "512m",
+    "spark.sql.autoBroadcastJoinThreshold": "64m",
+}
+
 
 def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "marketlens") -> SparkSession:
     """A local session with the recommended settings, for tests and small runs."""
