@@ -20,7 +20,8 @@ import uuid
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 COMMITS = "_commits"
 
@@ -99,13 +100,35 @@ class VersionedTable:
         return tag in self.manifest()["tags"]
 
     def read(self, parts: Iterable[str] | None = None) -> DataFrame:
-        """The committed rows, optionally only those of the named parts."""
+        """The committed rows, optionally only those of the named parts.
+
+        Each commit's data folder is read once, with its part folders pruned to
+        the listed ones, so reading a table of many parts lists a few roots
+        rather than one path per part.
+        """
         listed = self.manifest()["parts"]
         names = listed if parts is None else [p for p in parts if p in listed]
-        folders = [f"{self.root}/{d}" for name in names for d in listed[name]]
-        if not folders:
+        by_commit: dict[str, list[str]] = {}
+        for name in names:
+            for folder in listed[name]:
+                # The part name is the decoded folder value that partition discovery yields.
+                commit_dir = folder.rsplit("/", 1)[0]
+                by_commit.setdefault(commit_dir, []).append(name)
+        if not by_commit:
             return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(*folders)
+        with_part = StructType(list(self.schema.fields) + [StructField("part", StringType())])
+        frames = [
+            self.spark.read.schema(with_part)
+            .option("basePath", f"{self.root}/{commit_dir}")
+            .parquet(f"{self.root}/{commit_dir}")
+            .where(F.col("part").isin(values))
+            .drop("part")
+            for commit_dir, values in sorted(by_commit.items())
+        ]
+        out = frames[0]
+        for frame in frames[1:]:
+            out = out.unionByName(frame)
+        return out
 
     def part_names(self) -> list[str]:
         return sorted(self.manifest()["parts"])
@@ -140,7 +163,8 @@ class VersionedTable:
                 written["all"] = [f"{folder}/part=all"]
             else:
                 # One file set per part value; the value only names the folder.
-                # Rebalance so each part's rows meet in few tasks (AQE splits a large part).
+                # Rebalance so each part's rows meet in few tasks of about the advisory size;
+                # AQE splits a part that is much larger than the others.
                 out = df.select(*self.schema.fieldNames(), df[part].cast("string").alias("part"))
                 out.hint("rebalance", "part").write.partitionBy("part").parquet(f"{self.root}/{folder}")
                 for name in self._fs.list_names(f"{self.root}/{folder}"):
