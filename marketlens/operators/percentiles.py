@@ -16,6 +16,11 @@ instead:
    whose cumulative count reaches the target.
 
 No step holds a whole group in one task or sends data through the driver.
+
+When even the largest group has few distinct values (at most ``window_limit``),
+steps 2-4 are replaced by one running count over a window per group, which
+holds at most that many histogram rows in a task.  Both ways give the same
+values; the choice is made from the checkpointed histogram.
 """
 
 from __future__ import annotations
@@ -39,23 +44,47 @@ def target_position(level: Column, n: Column) -> Column:
     return F.greatest(F.ceil(level * n).cast("long"), F.lit(1).cast("long"))
 
 
-def discrete_percentiles(
-    df: DataFrame,
-    value: Column | str,
-    levels: Mapping[str, float],
-    by: Sequence[str] = (),
-    count_name: str = "n",
-) -> DataFrame:
-    """Exact discrete percentiles of ``value`` per group of ``by``.
+# Largest number of distinct values per group that the window way holds in one task.
+WINDOW_LIMIT = 1_000_000
 
-    Returns one row per group with at least one non-NULL value: the ``by``
-    columns, ``count_name`` (number of non-NULL values) and one column per entry
-    of ``levels`` (name -> level in [0, 1]) holding a value of the input, with the
-    input's type.
-    """
-    keys = list(by)
-    vals = df.select(*keys, _col(value).alias("_v")).where(F.col("_v").isNotNull())
-    hist = vals.groupBy(*keys, "_v").agg(F.count(F.lit(1)).alias("_c"))
+
+def _level_structs(levels: Mapping[str, float]) -> Column:
+    return F.array(
+        *[
+            F.struct(
+                F.lit(name).alias("name"),
+                F.lit(Decimal(repr(float(p)))).cast("decimal(12,9)").alias("p"),
+            )
+            for name, p in levels.items()
+        ]
+    )
+
+
+def _by_window(hist: DataFrame, keys: list[str], levels: Mapping[str, float], count_name: str) -> DataFrame:
+    """Percentiles from a running count over each group's histogram rows."""
+    group_w = Window.partitionBy(*keys) if keys else Window.partitionBy()
+    ranked = hist.select(
+        *keys,
+        "_v",
+        F.sum("_c").over(group_w.orderBy("_v").rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("_run"),
+        F.sum("_c").over(group_w).alias("_n"),
+    )
+    return ranked.groupBy(*keys).agg(
+        F.max("_n").alias(count_name),
+        *[
+            F.min(
+                F.when(
+                    F.col("_run") >= target_position(F.lit(Decimal(repr(float(p)))).cast("decimal(12,9)"), F.col("_n")),
+                    F.col("_v"),
+                )
+            ).alias(name)
+            for name, p in levels.items()
+        ],
+    )
+
+
+def _by_ranges(hist: DataFrame, keys: list[str], levels: Mapping[str, float], count_name: str) -> DataFrame:
+    """Percentiles from a range-partitioned histogram, a hot group spread over many partitions."""
     order = [F.col(k).asc_nulls_first() for k in keys] + [F.col("_v").asc()]
     ranged = materialize(hist.repartitionByRange(*order).withColumn("_pid", F.spark_partition_id()))
 
@@ -70,17 +99,8 @@ def discrete_percentiles(
         F.sum("_pc").over(group_w).alias("_n"),
     )
 
-    level_structs = F.array(
-        *[
-            F.struct(
-                F.lit(name).alias("name"),
-                F.lit(Decimal(repr(float(p)))).cast("decimal(12,9)").alias("p"),
-            )
-            for name, p in levels.items()
-        ]
-    )
     targets = (
-        part.select(*keys, "_pid", "_pc", "_before", "_n", F.explode(level_structs).alias("_l"))
+        part.select(*keys, "_pid", "_pc", "_before", "_n", F.explode(_level_structs(levels)).alias("_l"))
         .withColumn("_t", target_position(F.col("_l.p"), F.col("_n")))
         .where((F.col("_t") > F.col("_before")) & (F.col("_t") <= F.col("_before") + F.col("_pc")))
         .select(*keys, "_pid", F.col("_l.name").alias("_level"), (F.col("_t") - F.col("_before")).alias("_need"), "_n")
@@ -102,6 +122,31 @@ def discrete_percentiles(
     )
 
 
+def discrete_percentiles(
+    df: DataFrame,
+    value: Column | str,
+    levels: Mapping[str, float],
+    by: Sequence[str] = (),
+    count_name: str = "n",
+    window_limit: int = WINDOW_LIMIT,
+) -> DataFrame:
+    """Exact discrete percentiles of ``value`` per group of ``by``.
+
+    Returns one row per group with at least one non-NULL value: the ``by``
+    columns, ``count_name`` (number of non-NULL values) and one column per entry
+    of ``levels`` (name -> level in [0, 1]) holding a value of the input, with the
+    input's type.
+    """
+    keys = list(by)
+    vals = df.select(*keys, _col(value).alias("_v")).where(F.col("_v").isNotNull())
+    hist = materialize(vals.groupBy(*keys, "_v").agg(F.count(F.lit(1)).alias("_c")))
+    # Distinct values of the largest group: one small aggregate over the checkpointed histogram.
+    largest = hist.groupBy(*keys).agg(F.count(F.lit(1)).alias("_d")).agg(F.max("_d")).first()[0] or 0
+    if largest <= window_limit:
+        return _by_window(hist, keys, levels, count_name)
+    return _by_ranges(hist, keys, levels, count_name)
+
+
 def column_percentiles(
     df: DataFrame, columns: Sequence[str], levels: Mapping[str, float]
 ) -> DataFrame:

@@ -40,19 +40,22 @@ def test_pair_counts_match_brute_force_across_small_batches(spark):
     assert got == dict(expected)
 
 
-def test_discrete_percentiles_with_a_hot_group(spark):
+@pytest.mark.parametrize("window_limit", [0, 1_000_000])
+def test_discrete_percentiles_with_a_hot_group(spark, window_limit):
     rnd = random.Random(2)
     rows = [("hot", float(rnd.randrange(500))) for _ in range(5000)]
     rows += [("one", 3.0), ("pair", 1.0), ("pair", 2.0), ("nulls", None), ("hot", None)]
     df = spark.createDataFrame(rows, "g string, x double")
-    levels = {"p01": 0.01, "p50": 0.5, "p99": 0.99, "p100": 1.0}
-    got = {r.g: r for r in discrete_percentiles(df, "x", levels, by=["g"]).collect()}
+    levels = {"p01": 0.01, "p50": 0.5, "p99": 0.99, "p100": 1.0, "p29": 0.29}
+    found = discrete_percentiles(df, "x", levels, by=["g"], window_limit=window_limit).collect()
+    got = {r.g: r for r in found}
     assert set(got) == {"hot", "one", "pair"}
     for g, r in got.items():
         values = sorted(x for k, x in rows if k == g and x is not None)
         assert r.n == len(values)
         for name, p in levels.items():
-            assert r[name] == values[max(math.ceil(p * len(values)), 1) - 1]
+            position = max(math.ceil(round(p * 100) * len(values) / 100), 1)
+            assert r[name] == values[position - 1]
 
 
 def test_equal_tiles_match_ntile(spark):
