@@ -58,11 +58,13 @@ def test_discrete_percentiles_with_a_hot_group(spark, window_limit):
             assert r[name] == values[position - 1]
 
 
-def test_equal_tiles_match_ntile(spark):
+@pytest.mark.parametrize("window_limit", [0, 1_000_000])
+def test_equal_tiles_match_ntile(spark, window_limit):
     rnd = random.Random(9)
     rows = [(i, float(rnd.randrange(20)) if i % 13 else None) for i in range(1, 1004)]
     df = spark.createDataFrame(rows, "id long, x double")
-    got = {r.id: r.tile for r in equal_tiles(df, 10, [F.col("x").desc_nulls_first(), F.col("id")]).collect()}
+    order = [F.col("x").desc_nulls_first(), F.col("id")]
+    got = {r.id: r.tile for r in equal_tiles(df, 10, order, window_limit=window_limit).collect()}
     ordered = sorted(rows, key=lambda r: (r[1] is not None, -(r[1] or 0), r[0]))
     n, k = len(ordered), 10
     q, r = divmod(n, k)
@@ -111,10 +113,10 @@ def test_sessionize_matches_a_sequential_scan(spark):
     assert got == expected
 
 
+@pytest.mark.parametrize("window_limit", [0, 1_000_000])
 @pytest.mark.parametrize("tiles", [1, 3, 7])
-def test_equal_tiles_sizes_differ_by_at_most_one(spark, tiles):
+def test_equal_tiles_sizes_differ_by_at_most_one(spark, tiles, window_limit):
     df = spark.range(50).withColumn("x", F.lit(1.0))
-    sizes = sorted(
-        r["count"] for r in equal_tiles(df, tiles, [F.col("x"), F.col("id")]).groupBy("tile").count().collect()
-    )
+    tiled = equal_tiles(df, tiles, [F.col("x"), F.col("id")], window_limit=window_limit)
+    sizes = sorted(r["count"] for r in tiled.groupBy("tile").count().collect())
     assert sizes[-1] - sizes[0] <= 1 and sum(sizes) == 50
