@@ -77,10 +77,12 @@ def test_equal_tiles_match_ntile(spark, window_limit):
     assert got == expected
 
 
-def test_cumulative_counts_count_strictly_lower_values(spark):
+@pytest.mark.parametrize("window_limit", [0, 1_000_000])
+def test_cumulative_counts_count_strictly_lower_values(spark, window_limit):
     rows = [("a", 1.0), ("a", 1.0), ("a", 2.0), ("a", 5.0), ("b", 7.0), ("b", None), (None, 3.0), (None, 3.0)]
     df = spark.createDataFrame(rows, "g string, v double")
-    got = sorted((tuple(r) for r in cumulative_counts(df, "v", by=["g"]).collect()), key=str)
+    found = cumulative_counts(df, "v", by=["g"], window_limit=window_limit).collect()
+    got = sorted((tuple(r) for r in found), key=str)
     assert got == sorted(
         [("a", 1.0, 2, 0, 4), ("a", 2.0, 1, 2, 4), ("a", 5.0, 1, 3, 4), ("b", 7.0, 1, 0, 1), (None, 3.0, 2, 0, 2)],
         key=str,
