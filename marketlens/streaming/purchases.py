@@ -8,11 +8,11 @@ received_at, which bounds the deduplication state.
 
 Each micro-batch is then folded, in ``foreachBatch``, into a state table of
 additive partial sums keyed by the result's grouping (for example one row per
-event day and player).  The fold reads and rewrites only the parts of the
-state the batch touches and commits atomically with the batch id as a tag, so
-a batch replayed after a restart is recognised and skipped: no row is lost or
-counted twice.  The current result is an ordinary aggregate over the state
-table, so it reflects every batch committed so far.
+event day and player).  The fold appends the batch's sums and commits
+atomically with the batch id as a tag, so a batch replayed after a restart is
+recognised and skipped: no row is lost or counted twice.  Parts that collect
+many appended files are compacted.  The current result is an ordinary
+aggregate over the state table, so it reflects every batch committed so far.
 """
 
 from __future__ import annotations
@@ -87,24 +87,28 @@ def fold(
     sums: Sequence[str],
     part: Column,
     tag: str,
+    compact_after: int = 16,
 ) -> None:
-    """Add ``partials`` to the state table: sum ``sums`` per ``keys``, rewriting only the touched parts.
+    """Add a batch's partial sums to the state table, once per ``tag``.
 
-    ``part`` (a string expression of the keys) names the part a key belongs to.
-    Skipped when ``tag`` is already committed.
+    The partials are appended as new files of their parts, so a batch costs a
+    write of its own size whatever the size of the state.  A part that has
+    collected more than ``compact_after`` appended file sets is rewritten as
+    one, summed per ``keys``; readers sum per key anyway (:func:`totals`), so
+    compaction never changes what they see.
     """
     if state.has_tag(tag):
         return
-    partials = partials.withColumn("_part", part)
-    # Part names of the batch: bounded by the number of parts, not by the rows.
-    touched = [r[0] for r in partials.select("_part").distinct().collect()]
-    current = state.read(parts=touched).withColumn("_part", part)
-    merged = (
-        current.unionByName(partials.select(*current.columns))
-        .groupBy(*keys, "_part")
-        .agg(*[F.sum(c).alias(c) for c in sums])
-    )
-    state.commit(merged, part="_part", replace=True, tag=tag)
+    state.commit(partials.withColumn("_part", part), part="_part", replace=False, tag=tag)
+    crowded = [name for name, folders in state.manifest()["parts"].items() if len(folders) > compact_after]
+    if crowded:
+        merged = totals(state.read(parts=crowded).withColumn("_part", part), [*keys, "_part"], sums)
+        state.commit(merged, part="_part", replace=True)
+
+
+def totals(state: DataFrame, keys: Sequence[str], sums: Sequence[str]) -> DataFrame:
+    """The state's partial sums added up per key."""
+    return state.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in sums])
 
 
 def bucket(*cols: str, buckets: int = 64) -> Column:
@@ -231,7 +235,9 @@ def stream_daily_revenue(
 
 
 def daily_revenue_view(state: DataFrame) -> DataFrame:
-    return state.groupBy("day").agg(
+    """Per day: transactions, distinct buyers and revenue from the (day, player) partial sums."""
+    per_buyer = totals(state, ["day", "id"], ["rows", "revenue", "amounts"])
+    return per_buyer.groupBy("day").agg(
         F.sum("rows").cast("long").alias("purchases"),
         F.count(F.lit(1)).cast("long").alias("buyers"),
         F.when(F.sum("amounts") > 0, F.sum("revenue")).alias("revenue"),
@@ -280,7 +286,7 @@ def stream_hourly_zero_share(
 
     stream = deduplicated(timed_events(read_stream(spark, source, PURCHASES, files_per_trigger)))
     run_batches(stream, handle, checkpoint, "hourly_zero_share")
-    return state.read().select(
+    return totals(state.read(), ["hour_start"], ["purchases", "zero_purchases"]).select(
         "hour_start", "purchases", "zero_purchases", ratio("zero_purchases", "purchases").alias("zero_share")
     )
 
@@ -316,7 +322,9 @@ def stream_payer_activity(
         fold(state, partials, ["id"], ["positive_purchases", "positive_spend"], bucket("id"), f"batch:{batch_id}")
 
     run_batches(read_stream(spark, source, PURCHASES, files_per_trigger), handle, checkpoint, "payer_activity")
-    return payer_activity_from_totals(state.read(), players)
+    return payer_activity_from_totals(
+        totals(state.read(), ["id"], ["positive_purchases", "positive_spend"]), players
+    )
 
 
 PAIR_STATE = StructType.fromJson(
@@ -346,7 +354,7 @@ def stream_item_popularity(
         fold(state, partials, ["item_code", "id"], ["rows"], bucket("item_code", "id"), f"batch:{batch_id}")
 
     run_batches(read_stream(spark, source, PURCHASES, files_per_trigger), handle, checkpoint, "item_popularity")
-    return item_popularity_from_pairs(state.read(), item_catalog)
+    return item_popularity_from_pairs(totals(state.read(), ["item_code", "id"], ["rows"]), item_catalog)
 
 
 EVENT_STATE = StructType.fromJson(
@@ -432,7 +440,7 @@ def stream_listing_publications(
         )
 
     run_batches(read_stream(spark, source, LISTINGS, files_per_trigger), handle, checkpoint, "listing_publications")
-    return state.read().select(
+    return totals(state.read(), ["month"], ["listings", "price_sum", "prices", "removed_known"]).select(
         "month",
         "listings",
         ratio("price_sum", "prices").alias("avg_last_price"),

@@ -188,3 +188,19 @@ def test_stream_daily_revenue_leaves_out_late_rows_and_replays_once(spark, raw,
     again = state.read().withColumn("rows", F.lit(100).cast("long"))
     streams.fold(state, again, ["day", "id"], ["rows", "revenue", "amounts"], F.date_format("day", "yyyy-MM-dd"), "batch:0")
     rows_match(streams.daily_revenue_view(state.read()).collect(), expected)
+
+
+def test_folds_append_and_compaction_keeps_the_sums(spark, folder):
+    from pyspark.sql import functions as F
+
+    state = VersionedTable(spark, f"{folder}/fold/state", streams.LATE_STATE)
+    partials = spark.createDataFrame(
+        [(dt.date(2024, 3, 1), 2), (dt.date(2024, 3, 2), 5), (dt.date(2024, 4, 1), 1)], streams.LATE_STATE
+    )
+    part = F.date_format("day", "yyyy-MM")
+    for batch in range(7):
+        streams.fold(state, partials, ["day"], ["late_rows"], part, f"batch:{batch}", compact_after=3)
+    streams.fold(state, partials, ["day"], ["late_rows"], part, "batch:6", compact_after=3)  # a replay
+    assert all(len(folders) <= 3 for folders in state.manifest()["parts"].values())
+    got = sorted(tuple(r) for r in streams.totals(state.read(), ["day"], ["late_rows"]).collect())
+    assert got == [(dt.date(2024, 3, 1), 14), (dt.date(2024, 3, 2), 35), (dt.date(2024, 4, 1), 7)]
