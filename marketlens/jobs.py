@@ -107,6 +107,11 @@ def payer_share_by_registration_month(spark: SparkSession, root: str) -> DataFra
     return game.payer_share_by_registration_month(players, purchases)
 
 
+def race_activity_by_month(spark: SparkSession, root: str) -> DataFrame:
+    races, players, purchases = _t(spark, root, "races", "players", "purchases")
+    return game.race_activity_by_month(races, players, purchases)
+
+
 def non_buyers_by_race(spark: SparkSession, root: str) -> DataFrame:
     return game.non_buyers_by_race(*_t(spark, root, "races", "players", "purchases"))
 
@@ -230,6 +235,14 @@ def locality_duration_segments(spark: SparkSession, root: str) -> DataFrame:
     return market.locality_duration_segments(*_t(spark, root, *_STAR))
 
 
+def locality_seasonality(spark: SparkSession, root: str) -> DataFrame:
+    return market.locality_seasonality(*_t(spark, root, "flats", "listings", "localities"))
+
+
+def listing_price_change_proxy(spark: SparkSession, root: str) -> DataFrame:
+    return market.listing_price_change_proxy(*_t(spark, root, "flats", "listings"))
+
+
 def seasonality_by_year(spark: SparkSession, root: str) -> DataFrame:
     return market.seasonality_by_year(*_t(spark, root, *_STAR))
 

@@ -399,3 +399,119 @@ SELECT m.month,
        (SELECT avg(price) FROM rows WHERE pub_month = m.month) AS avg_price_per_sqm
 FROM m
 """
+
+
+# Per-locality seasonality and price by time on market --------------------------------------
+
+
+def locality_seasonality(
+    flats: DataFrame,
+    listings: DataFrame,
+    localities: DataFrame,
+    first_year: int = 2015,
+    last_year: int = 2018,
+    min_listings: int = 50,
+    lower: float = 0.05,
+    upper: float = 0.95,
+) -> DataFrame:
+    """Publications and removals per calendar month (years pooled) for each large locality.
+
+    Flats are trimmed at the ``lower``/``upper`` discrete percentiles, listings
+    published from ``first_year`` to ``last_year`` are kept, and only localities
+    with at least ``min_listings`` such listings are reported.  Each listing is
+    counted once in its publication month and, when removed, once in its removal
+    month.  The listings are reduced to (locality, publication month, removal
+    month) cells before anything else, so the per-locality total is a window over
+    at most twelve rows per locality however skewed the localities are.
+    """
+    trimmed = trim_outliers(flats, lower, upper)
+    rows = listing_rows(trimmed, listings, localities).where(
+        (F.col("first_day_exposition") >= F.lit(f"{first_year:04d}-01-01").cast("date"))
+        & (F.col("first_day_exposition") < F.lit(f"{last_year + 1:04d}-01-01").cast("date"))
+    )
+    price = unit_price("last_price", "total_area")
+    cells = rows.groupBy(
+        "city_id",
+        "city",
+        F.month("first_day_exposition").alias("pub_month"),
+        F.month(add_days("first_day_exposition", "days_exposition")).alias("sale_month"),
+    ).agg(F.count(F.lit(1)).alias("n"), F.sum(price).alias("price_sum"), F.count(price).alias("price_n"))
+    published = cells.select(
+        "city_id", "city", F.col("pub_month").alias("month"), F.col("n").alias("pub"),
+        F.lit(0).cast("long").alias("removed"), "price_sum", "price_n",
+    )
+    removed = cells.where(F.col("sale_month").isNotNull()).select(
+        "city_id", "city", F.col("sale_month").alias("month"), F.lit(0).cast("long").alias("pub"),
+        F.col("n").alias("removed"), F.lit(None).cast("double").alias("price_sum"), F.lit(0).cast("long").alias("price_n"),
+    )
+    per_month = published.unionByName(removed).groupBy("city_id", "city", "month").agg(
+        F.sum("pub").cast("long").alias("publications"),
+        F.sum("removed").cast("long").alias("removals"),
+        ratio(F.sum("price_sum"), F.sum("price_n")).alias("avg_price_per_sqm"),
+    )
+    # Every listing is published exactly once, so the locality total is the sum of its publications.
+    total = F.sum("publications").over(Window.partitionBy("city_id")).cast("long")
+    return (
+        per_month.withColumn("locality_listings", total)
+        .where(F.col("locality_listings") >= min_listings)
+        .select(
+            "city_id", "city", F.col("month").cast("int").alias("month"), "publications", "removals",
+            "avg_price_per_sqm", "locality_listings",
+        )
+    )
+
+
+def listing_price_change_proxy(flats: DataFrame, listings: DataFrame) -> DataFrame:
+    """Mean price per m² of removed listings by publication year and time-on-market bucket.
+
+    A listing's last price is the only price recorded, so comparing buckets within
+    a publication year shows whether listings that stayed longer were priced higher
+    (or cut their price less).  Listings still open (no removal day) are left out.
+    """
+    rows = flats.select("id", "total_area").join(
+        listings.where(F.col("days_exposition") > 0).select("id", "first_day_exposition", "days_exposition", "last_price"),
+        "id",
+        "inner",
+    )
+    return rows.groupBy(
+        F.year("first_day_exposition").alias("publication_year"),
+        exposition_period("days_exposition").alias("exposition_period"),
+    ).agg(
+        F.count(F.lit(1)).alias("listings"),
+        F.avg(unit_price("last_price", "total_area")).alias("avg_price_per_sqm"),
+        F.avg("total_area").alias("avg_total_area"),
+    )
+
+
+LOCALITY_SEASONALITY_SQL = f"""
+WITH {limits_sql(0.05, 0.95)}, rows AS (
+  SELECT f.city_id, c.city, month(a.first_day_exposition) AS pub_month,
+         month(a.first_day_exposition + CAST(floor(a.days_exposition) AS INTEGER)) AS sale_month,
+         a.last_price / NULLIF(f.total_area, 0) AS price
+  FROM trimmed f JOIN listings a ON a.id = f.id JOIN localities c ON c.city_id = f.city_id
+  WHERE year(a.first_day_exposition) BETWEEN 2015 AND 2018
+), big AS (
+  SELECT city_id, count(*) AS n FROM rows GROUP BY city_id HAVING count(*) >= 50
+), m AS (
+  SELECT city_id, city, pub_month AS month FROM rows
+  UNION SELECT city_id, city, sale_month FROM rows WHERE sale_month IS NOT NULL
+)
+SELECT m.city_id, m.city, m.month::INTEGER AS month,
+       (SELECT count(*) FROM rows r WHERE r.city_id = m.city_id AND r.pub_month = m.month)::BIGINT AS publications,
+       (SELECT count(*) FROM rows r WHERE r.city_id = m.city_id AND r.sale_month = m.month)::BIGINT AS removals,
+       (SELECT avg(price) FROM rows r WHERE r.city_id = m.city_id AND r.pub_month = m.month) AS avg_price_per_sqm,
+       big.n::BIGINT AS locality_listings
+FROM m JOIN big ON big.city_id = m.city_id
+"""
+
+LISTING_PRICE_CHANGE_PROXY_SQL = f"""
+SELECT year(a.first_day_exposition)::INTEGER AS publication_year,
+       CASE WHEN a.days_exposition BETWEEN 1 AND 30 THEN 'Месяц'
+            WHEN a.days_exposition BETWEEN 31 AND 90 THEN 'Квартал'
+            WHEN a.days_exposition BETWEEN 91 AND 180 THEN 'Пол года'
+            ELSE 'Более полугода' END AS exposition_period,
+       count(*)::BIGINT AS listings, avg({_PRICE}) AS avg_price_per_sqm, avg(f.total_area) AS avg_total_area
+FROM flats f JOIN listings a ON a.id = f.id
+WHERE a.days_exposition > 0
+GROUP BY 1, 2
+"""
