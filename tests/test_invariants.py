@@ -37,6 +37,38 @@ def test_duration_segment_shares_add_up_to_100(spark, sf001):
     assert math.isclose(sum(shares), 100.0, rel_tol=1e-9)
 
 
+def test_monthly_race_funnel_adds_up_to_the_whole_period(spark, sf001):
+    whole = {}
+    for r in jobs.race_activity(spark, sf001).collect():
+        if r.total_registered > 0:
+            w = whole.setdefault(r.race, [0, 0, 0, 0.0])
+            w[0] += r.total_registered
+            w[1] += r.paying_users or 0
+            w[2] += r.total_purchases
+            w[3] += r.total_spent or 0.0
+    months = {}
+    for r in jobs.race_activity_by_month(spark, sf001).collect():
+        m = months.setdefault(r.race, [0, 0, 0, 0.0])
+        m[0] += r.registered
+        m[1] += r.buyers
+        m[2] += r.purchases
+        m[3] += r.total_spent or 0.0
+    assert sorted(whole) == sorted(months)
+    for race, w in whole.items():
+        assert months[race][:3] == w[:3], race
+        assert math.isclose(months[race][3], w[3], rel_tol=1e-9), race
+
+
+def test_locality_months_add_up_to_the_locality_total(spark, sf001):
+    totals, listed = {}, {}
+    for r in jobs.locality_seasonality(spark, sf001).collect():
+        totals[r.city_id] = totals.get(r.city_id, 0) + r.publications
+        listed[r.city_id] = r.locality_listings
+        assert 1 <= r.month <= 12
+    assert totals == listed
+    assert all(n >= 50 for n in listed.values())
+
+
 def test_race_counts_add_up_to_known_players(spark, sf001, duck_sf001):
     by_race = jobs.payer_share_by_race(spark, sf001).collect()
     known = duck_sf001.sql(
