@@ -107,6 +107,11 @@ def payer_share_by_registration_month(spark: SparkSession, root: str) -> DataFra
     return game.payer_share_by_registration_month(players, purchases)
 
 
+def first_purchase_delay(spark: SparkSession, root: str) -> DataFrame:
+    players, purchases = _t(spark, root, "players", "purchases")
+    return buyers.first_purchase_delay(players, purchases)
+
+
 def race_activity_by_month(spark: SparkSession, root: str) -> DataFrame:
     races, players, purchases = _t(spark, root, "races", "players", "purchases")
     return game.race_activity_by_month(races, players, purchases)

@@ -256,3 +256,57 @@ SELECT r.race_id, r.race,
 FROM tiled JOIN players u ON u.id = tiled.id JOIN races r ON r.race_id = u.race_id
 GROUP BY 1, 2, 3
 """
+
+
+# Time from registration to the first purchase ------------------------------------------------
+
+
+def first_purchase_delay(players: DataFrame, purchases: DataFrame) -> DataFrame:
+    """Per registration month: players, buyers and how soon buyers made their first purchase.
+
+    A buyer is a player with at least one purchase row on a valid day; the delay
+    is the whole days from registration to the earliest such day.  Buyers are
+    counted in one of five delay groups (first purchase dated before registration,
+    on the registration day, within a week, within a month, later) and the mean
+    delay covers all of them.  Purchases are reduced to one row per buyer before
+    the join with players.
+    """
+    first = (
+        purchases.select("id", parse_day("date").alias("_day"))
+        .where(F.col("_day").isNotNull())
+        .groupBy("id")
+        .agg(F.min("_day").alias("_first_day"))
+    )
+    rows = players.select("id", "registration_dt").join(first, "id", "left")
+    delay = F.datediff("_first_day", "registration_dt")
+    rows = rows.select(F.trunc("registration_dt", "month").alias("registration_month"), delay.alias("_delay"))
+    d = F.col("_delay")
+    return rows.groupBy("registration_month").agg(
+        F.count(F.lit(1)).alias("registered"),
+        F.count(d).alias("buyers"),
+        F.count_if(d < 0).alias("before_registration"),
+        F.count_if(d == 0).alias("same_day"),
+        F.count_if(d.between(1, 7)).alias("within_week"),
+        F.count_if(d.between(8, 30)).alias("within_month"),
+        F.count_if(d > 30).alias("later"),
+        F.avg(d).cast("double").alias("avg_days_to_first_purchase"),
+    )
+
+
+FIRST_PURCHASE_DELAY_SQL = f"""
+WITH first AS (
+  SELECT id, min(day) AS first_day FROM (SELECT id, {_DAY} AS day FROM purchases) WHERE day IS NOT NULL GROUP BY id
+), d AS (
+  SELECT date_trunc('month', u.registration_dt)::DATE AS registration_month,
+         (f.first_day - u.registration_dt) AS delay
+  FROM players u LEFT JOIN first f ON f.id = u.id
+)
+SELECT registration_month, count(*)::BIGINT AS registered, count(delay)::BIGINT AS buyers,
+       (count(*) FILTER (WHERE delay < 0))::BIGINT AS before_registration,
+       (count(*) FILTER (WHERE delay = 0))::BIGINT AS same_day,
+       (count(*) FILTER (WHERE delay BETWEEN 1 AND 7))::BIGINT AS within_week,
+       (count(*) FILTER (WHERE delay BETWEEN 8 AND 30))::BIGINT AS within_month,
+       (count(*) FILTER (WHERE delay > 30))::BIGINT AS later,
+       avg(delay)::DOUBLE AS avg_days_to_first_purchase
+FROM d GROUP BY registration_month
+"""
