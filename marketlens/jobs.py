@@ -107,6 +107,11 @@ def payer_share_by_registration_month(spark: SparkSession, root: str) -> DataFra
     return game.payer_share_by_registration_month(players, purchases)
 
 
+def seller_sales(spark: SparkSession, root: str) -> DataFrame:
+    (purchases,) = _t(spark, root, "purchases")
+    return revenue.seller_sales(purchases)
+
+
 def first_purchase_delay(spark: SparkSession, root: str) -> DataFrame:
     players, purchases = _t(spark, root, "players", "purchases")
     return buyers.first_purchase_delay(players, purchases)

@@ -1,4 +1,4 @@
-"""Revenue over time: per day, per month and race, by hour of the week, cumulative, and retention.
+"""Revenue over time: per day, per month and race, by hour of the week, cumulative, and retention; sales per seller.
 
 Purchase rows are reduced by their grouping keys (map-side partial aggregation)
 before any join, so a join to players carries per-(player, period) totals, not
@@ -176,3 +176,33 @@ SELECT c.cohort_month, datediff('month', c.cohort_month, a.month)::INTEGER AS mo
 FROM a JOIN c ON c.id = a.id JOIN s ON s.cohort_month = c.cohort_month
 GROUP BY c.cohort_month, months_since, s.cohort_size
 """
+
+
+# Sales per seller ----------------------------------------------------------------------------
+
+
+def seller_sales(purchases: DataFrame) -> DataFrame:
+    """Per seller id (NULL kept as its own group): purchase rows, distinct buyers, revenue,
+    zero-amount rows and the seller's share of all revenue.
+
+    Every purchase row counts, as in the other purchase totals.  The distinct
+    buyer count is planned by Spark on (seller, buyer) pairs first, so a seller
+    holding a large part of all rows is spread over many tasks; the revenue total
+    is a one-row scalar subquery rather than a window over all sellers.
+    """
+    total = purchases.agg(F.sum("amount")).scalar()
+    return purchases.groupBy("seller_id").agg(
+        F.count(F.lit(1)).alias("purchases"),
+        F.count_distinct("id").alias("buyers"),
+        F.sum("amount").alias("revenue"),
+        F.count_if(F.col("amount") == 0).alias("zero_amount_purchases"),
+        ratio(F.sum("amount"), total).alias("revenue_share"),
+    )
+
+
+SELLER_SALES_SQL = """
+SELECT seller_id, count(*)::BIGINT AS purchases, count(DISTINCT id)::BIGINT AS buyers, sum(amount) AS revenue,
+       (count(*) FILTER (WHERE amount = 0))::BIGINT AS zero_amount_purchases,
+       sum(amount) / NULLIF((SELECT sum(amount) FROM purchases), 0) AS revenue_share
+FROM purchases GROUP BY seller_id
+"""
