@@ -117,6 +117,11 @@ def first_purchase_delay(spark: SparkSession, root: str) -> DataFrame:
     return buyers.first_purchase_delay(players, purchases)
 
 
+def payer_share_by_class(spark: SparkSession, root: str) -> DataFrame:
+    players, purchases = _t(spark, root, "players", "purchases")
+    return game.payer_share_by_class(players, purchases)
+
+
 def race_activity_by_month(spark: SparkSession, root: str) -> DataFrame:
     races, players, purchases = _t(spark, root, "races", "players", "purchases")
     return game.race_activity_by_month(races, players, purchases)
