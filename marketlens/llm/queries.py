@@ -4,13 +4,19 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketlens.llm import bpe, licenses, personal, rules, shards
+from marketlens.llm import bpe, licenses, personal, quality, rules, shards
 
 
 def _documents(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(f"{root}/documents.parquet")
 
 
+def quality_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Quality score of every document, learned from the labels that are not held out."""
+    docs = _documents(spark, root)
+    return quality.classify(docs, quality.learn(docs, spark.read.parquet(f"{root}/labels.parquet")))
+
+
 def quality_rules(spark: SparkSession, root: str) -> DataFrame:
     """Measurements, failed rules and verdict of every document."""
     return rules.judge(_documents(spark, root))
