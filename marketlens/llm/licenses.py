@@ -47,12 +47,12 @@ SHIFT = 2
 SHARE = 0.9
 
 # Between words: all of ASCII but letters and digits.
-BETWEEN = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
-UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
+BETWEEN = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
 
 def _words(text: Column) -> Column:
-    return F.array_remove(F.split(F.coalesce(text, F.lit("")), BETWEEN), "")
+    """Lower-cased words.  The sign for kelvin, which would become a plain k, is put aside."""
+    return F.array_remove(F.split(F.lower(F.replace(F.coalesce(text, F.lit("")), F.lit("\u212a"), F.lit("\u212b"))), BETWEEN), "")
 
 
 def _templates(spark: SparkSession) -> DataFrame:
@@ -74,43 +74,32 @@ def license_spans(docs: DataFrame, text: str = "text", key: str = "doc_id") -> D
     words found there).
     """
     rows = docs.select(docs[key].alias(key), F.xxhash64(docs[text]).alias("text_hash"), _words(docs[text]).alias("_words"))
-    lowered = rows.withColumn("_low", F.transform("_words", F.lower))
     runs = F.when(
-        F.size("_low") >= K,
+        F.size("_words") >= K,
         F.transform(
-            F.sequence(F.lit(0), F.size("_low") - K),
-            lambda i: F.xxhash64(*[F.get("_low", i + j) for j in range(K)]),
+            F.sequence(F.lit(0), F.size("_words") - K),
+            lambda i: F.xxhash64(*[F.get("_words", i + j) for j in range(K)]),
         ),
     )
     votes = (
-        lowered.select(key, "text_hash", "_words", F.posexplode(runs).alias("_place", "hash"))
+        rows.select(key, "text_hash", "_words", F.posexplode(runs).alias("_place", "hash"))
         .join(F.broadcast(_templates(docs.sparkSession)), "hash")
-        # hashes only propose; only A to Z are lower-cased here, so other letters stay different
-        .where(
-            F.transform(F.slice("_words", F.col("_place") + 1, K), lambda w: F.translate(w, UPPER, LOWER)) == F.col("run")
-        )
+        .where(F.slice("_words", F.col("_place") + 1, K) == F.col("run"))  # hashes only propose
     )
-    diagonals = votes.groupBy(
-        key, "text_hash", "template", "label", "exact", "length", (F.col("_place") - F.col("at")).alias("start")
-    ).agg(F.collect_set("at").alias("found"))
-
-    def covered(found: Column) -> Column:
-        places = F.array_distinct(F.flatten(F.transform(found, lambda a: F.sequence(a, a + (K - 1)))))
-        return F.size(places) / F.col("length")
+    template = [key, "text_hash", "template", "label", "exact", "length"]
+    diagonals = votes.groupBy(*template, (F.col("_place") - F.col("at")).alias("start")).agg(F.collect_set("at").alias("found"))
 
-    phrases = diagonals.where(F.col("exact") & (F.size("found") == F.col("length") - (K - 1)))
     order = Window.partitionBy(key, "text_hash", "template").orderBy("start")
-    merged = (
-        diagonals.where(~F.col("exact"))
-        .withColumn("_new", F.coalesce(F.col("start") - F.lag("start").over(order) > SHIFT, F.lit(True)))
-        .withColumn("_span", F.sum(F.col("_new").cast("int")).over(order))
-        .groupBy(key, "text_hash", "template", "label", "exact", "length", "_span")
+    apart = F.col("start") - F.lag("start").over(order) > F.when(F.col("exact"), 0).otherwise(SHIFT)
+    places = F.array_distinct(F.flatten(F.transform("found", lambda a: F.sequence(a, a + (K - 1)))))
+    return (
+        diagonals.withColumn("_new", F.coalesce(apart, F.lit(True)).cast("int"))
+        .withColumn("_span", F.sum("_new").over(order))
+        .groupBy(*template, "_span")
         .agg(F.min("start").alias("start"), F.array_distinct(F.flatten(F.collect_list("found"))).alias("found"))
-        .where(covered(F.col("found")) >= SHARE)
-    )
-    kept = [key, "text_hash", "template", "label", "exact", "start"]
-    return phrases.select(*kept, F.lit(1.0).alias("share")).unionByName(
-        merged.select(*kept, covered(F.col("found")).alias("share"))
+        .withColumn("share", F.size(places) / F.col("length"))
+        .where(F.col("share") >= F.when(F.col("exact"), 1.0).otherwise(SHARE))
+        .select(key, "text_hash", "template", "label", "exact", "start", "share")
     )
 
 
