@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from marketlens.llm import bpe, licenses, personal, quality, rules, shards
+from marketlens.llm import bpe, licenses, neighbours, personal, quality, rules, shards
 
 
 def _documents(spark: SparkSession, root: str) -> DataFrame:
@@ -27,6 +28,11 @@ def license_scan(spark: SparkSession, root: str) -> DataFrame:
     return licenses.scan_licenses(_documents(spark, root))
 
 
+def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The five nearest vectors to every fiftieth."""
+    return neighbours.nearest(spark.read.parquet(f"{root}/embeddings.parquet"), F.col("vec_id") % 50 == 0)
+
+
 def sharding(spark: SparkSession, root: str) -> DataFrame:
     """Forty shards of near equal size over all documents."""
     return shards.assign_shards(_documents(spark, root))
