@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.llm import bpe, licenses, neighbours, personal, quality, rules, shards
+from marketlens.llm import bpe, licenses, near_duplicates, neighbours, personal, quality, rules, shards
 
 
 def _documents(spark: SparkSession, root: str) -> DataFrame:
@@ -33,6 +33,11 @@ def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
     return neighbours.nearest(spark.read.parquet(f"{root}/embeddings.parquet"), F.col("vec_id") % 50 == 0)
 
 
+def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
+    """The group of near duplicates of every document."""
+    return near_duplicates.near_duplicates(_documents(spark, root))
+
+
 def sharding(spark: SparkSession, root: str) -> DataFrame:
     """Forty shards of near equal size over all documents."""
     return shards.assign_shards(_documents(spark, root))
