@@ -5,9 +5,9 @@ small collections of three minimum hashes each are combined in pairs: every pair
 collections is the key of one table, so 20 collections (60 hashes) serve 190 tables.  Texts
 that share a key are candidates, and full sets confirm each link.
 
-Equal sets are joined first and stand for one text from there on.  Within a table, texts are
-compared with the first of their key; only those that this leaves unconnected are compared
-with each other.  So a group of thousands of near copies costs a few comparisons for each.
+Equal sets are joined first and stand for one text from there on.  Each text
+is compared with the text that shares most keys with others of its tables; only those that
+this leaves unconnected are compared with each other.  So a group of thousands of near copies costs a few comparisons for each.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.llm.components import connected_components
@@ -33,7 +33,9 @@ COLLECTIONS, HASHES = 20, 3
 BLOCK = 2000
 
 REMEMBERED = 300_000
-_ODD = (np.random.default_rng(11).integers(0, 1 << 62, COLLECTIONS * HASHES, dtype=np.uint64) << np.uint64(1)) | np.uint64(1)
+_ODD, _FINE = (
+    np.random.default_rng(n).integers(0, 1 << 63, n, dtype=np.uint64) * np.uint64(2) + np.uint64(1) for n in (COLLECTIONS * HASHES, 2048)
+)
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -72,40 +74,94 @@ def shingles(text: str | None) -> np.ndarray:
     return np.unique(_mixed(out))
 
 
-def _least(found: np.ndarray) -> np.ndarray:
-    """The smallest value of the set under each hash."""
-    parts = [(found[None, at : at + 8192] * _ODD[:, None]).min(axis=1) for at in range(0, len(found), 8192)]
+def _least(found: np.ndarray, odd: np.ndarray) -> np.ndarray:
+    """The smallest value of the set under each hash, a multiplication by an odd number."""
+    parts = [(found[None, at : at + 1024] * odd[:, None]).min(axis=1) for at in range(0, len(found), 1024)]
     return np.minimum.reduce(parts)
 
 
+def _bands(least: np.ndarray) -> np.ndarray:
+    """One hash for the smallest values of each collection."""
+    band = np.zeros(COLLECTIONS, np.uint64)
+    for column in least.reshape(COLLECTIONS, HASHES).T:
+        band = _mixed(band + column)
+    return band
+
+
 def _describe(texts: pd.Series) -> dict[str, list]:
-    """For each text: size and fingerprint of its set, its collections and 240 bits of its hashes."""
-    out: dict[str, list] = {c: [] for c in ("n", "f1", "f2", "bands", "bits")}
+    """For each text: size and fingerprint of its set, and its collections."""
+    out: dict[str, list] = {c: [] for c in ("n", "f1", "f2", "bands")}
     for text in texts:
         found = shingles(text)
         out["n"].append(len(found))
         out["f1"].append(int(found.sum().astype(np.int64)) if len(found) else 0)
         out["f2"].append(int(_mixed(found).sum().astype(np.int64)) if len(found) else 0)
-        least = _least(found) if len(found) else np.zeros(len(_ODD), np.uint64)
-        band = np.zeros(COLLECTIONS, np.uint64)
-        for column in least.reshape(COLLECTIONS, HASHES).T:
-            band = _mixed(band + column)
-        out["bands"].append(band.view(np.int64))
-        spread = _mixed(least)
-        packed = [np.bitwise_or.reduce((spread >> np.uint64(i) & np.uint64(1)) << np.arange(len(_ODD), dtype=np.uint64)) for i in range(4)]
-        out["bits"].append(np.array(packed, np.uint64).view(np.int64))
+        least = _least(found, _ODD) if len(found) else np.zeros(len(_ODD), np.uint64)
+        out["bands"].append(_bands(least).view(np.int64))
     return out
 
 
-def _unlike(a: str, b: str) -> Column:
-    """Whether the hash bits or the sizes of two sets rule out that they are similar.
+def _sketches(texts: DataFrame) -> DataFrame:
+    """``id``, the set's size ``n``, its collections and one bit of the smallest value under each of 2048 hashes."""
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            sets = [shingles(t) for t in batch["text"]]
+            bits = [np.packbits(_mixed(_least(s, _FINE)) & np.uint64(1) == 1).tobytes() for s in sets]
+            bands = [_bands(_least(s, _ODD)).tobytes() for s in sets]
+            yield pd.DataFrame({"id": batch["id"], "n": [len(s) for s in sets], "bands": bands, "bits": bits})
+
+    return texts.mapInPandas(run, "id long, n long, bands binary, bits binary")
+
+
+def _likely_pairs(x: pd.DataFrame) -> pd.DataFrame:
+    """Pairs of texts of one key and different groups that may be similar.
 
-    Equal hashes agree in all bits, others in half of them; similar sets differ in 30 of 240
-    bits on average and in over 65 less than once in 100,000 times.
+    Sizes and sketches rule out the others: sets at the threshold differ in 256 of 2048 bits on
+    average, with a deviation of 15.  Of the keys that a pair shares, only the first yields it.
     """
-    apart = sum((F.bit_count(F.get(f"{a}.bits", F.lit(i)).bitwiseXOR(F.get(f"{b}.bits", F.lit(i)))) for i in range(4)), F.lit(0))
-    sizes = F.least(f"{a}.n", f"{b}.n") * 100 < F.greatest(f"{a}.n", f"{b}.n") * SIMILAR
-    return sizes | (apart > 65)
+    x = x.sort_values("id")
+    ids, g, n = (x[c].to_numpy() for c in ("id", "g", "n"))
+    bits, bands = (np.frombuffer(b"".join(x[c]), np.uint64).reshape(len(x), -1) for c in ("bits", "bands"))
+    own = (x["i"].iat[0], x["j"].iat[0])
+    out = []
+    for at in range(0, len(x), 64):
+        a, b = np.nonzero((g[at : at + 64, None] != g) & (np.arange(at, min(at + 64, len(x)))[:, None] < np.arange(len(x))))
+        a += at
+        fits = np.minimum(n[a], n[b]) * 100 >= np.maximum(n[a], n[b]) * SIMILAR
+        a, b = a[fits], b[fits]
+        same = bands[a] == bands[b]
+        same[:, own[0]] = False
+        fits = ~same[:, : own[1]].any(axis=1)
+        a, b = a[fits], b[fits]
+        fits = np.bitwise_count(bits[a] ^ bits[b]).sum(axis=1, dtype=np.int64) <= 323
+        out.append(pd.DataFrame({"a": ids[a[fits]], "b": ids[b[fits]]}))
+    return pd.concat(out)
+
+
+def _left_over_pairs(tables: DataFrame, sketches: DataFrame) -> DataFrame:
+    """Likely pairs of all keys in ``tables``; a key of many texts is compared block by block."""
+    counts = tables.groupBy("key").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
+    block = F.pmod(F.xxhash64("id"), F.col("blocks"))
+    rows = tables.join(counts, "key").withColumn("own", block).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    part = F.xxhash64("key", F.least("own", "other"), F.greatest("own", "other")).alias("part")
+    rows = rows.select(part, "i", "j", "id", "g").join(sketches, "id")
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        held = None
+        for batch in batches:
+            held = batch if held is None else pd.concat([held, batch], ignore_index=True)
+            part = held["part"].to_numpy()
+            ends = np.flatnonzero(part[1:] != part[:-1]) + 1
+            starts = [0, *ends]
+            found = [_likely_pairs(held.iloc[s:e]) for s, e in zip(starts, ends)]
+            held = held.iloc[starts[-1] :]
+            if found:
+                yield pd.concat(found)
+        if held is not None and len(held):
+            yield _likely_pairs(held)
+
+    return rows.repartition("part").sortWithinPartitions("part").mapInPandas(run, "a long, b long").distinct()
 
 
 def _confirmed(pairs: DataFrame, texts: DataFrame) -> DataFrame:
@@ -152,13 +208,13 @@ def near_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_id") ->
         for batch in batches:
             yield pd.DataFrame({"id": batch["id"], **_describe(batch["text"])})
 
-    schema = "id long, n long, f1 long, f2 long, bands array<long>, bits array<long>"
+    schema = "id long, n long, f1 long, f2 long, bands array<long>"
     sets = materialize(rows.mapInPandas(describe, schema))
 
     # equal sets: the smallest key stands for all
     named = sets.where("n > 0 and id is not null")
-    firsts = named.groupBy("n", "f1", "f2").agg(F.min_by(F.struct("id", "bands", "bits"), "id").alias("s"))
-    single = firsts.select("s.id", "n", "s.bands", "s.bits")
+    firsts = named.groupBy("n", "f1", "f2").agg(F.min_by(F.struct("id", "bands"), "id").alias("s"))
+    single = firsts.select("s.id", "n", "s.bands")
 
     # a key of two collections can only be shared if both are; most texts drop out here
     bands = single.select("id", F.posexplode("bands").alias("i", "h"))
@@ -167,28 +223,31 @@ def near_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_id") ->
         bands.join(shared, ["i", "h"]).groupBy("id").agg(F.sort_array(F.collect_list(F.struct("i", "h"))).alias("bands")).where(F.size("bands") > 1)
     )
     keys = F.flatten(
-        F.transform("bands", lambda x, i: F.transform(F.slice("bands", i + 2, F.size("bands")), lambda y: F.xxhash64(x["i"], x["h"], y["i"], y["h"])))
+        F.transform("bands", lambda x, i: F.transform(F.slice("bands", i + 2, F.size("bands")), lambda y: F.struct(F.xxhash64(x["i"], x["h"], y["i"], y["h"]).alias("key"), x["i"].alias("i"), y["i"].alias("j"))))
     )
-    tables = left.select("id", F.explode(keys).alias("key"))
-    heads = tables.groupBy("key").agg(F.min("id").alias("a"), F.count("*").alias("c")).where("c > 1").select("key", "a")
+    tables = left.select("id", F.inline(keys))
+    counts = tables.groupBy("key").agg(F.count("*").alias("c")).where("c > 1")
+    tables = materialize(tables.join(counts, "key"))
+    # the text that shares most keys is likeliest to be the origin of the others
+    weight = tables.groupBy("id").agg(F.sum("c").alias("w"))
+    tables = tables.join(weight, "id").select("key", "i", "j", "id", "w")
+    texts = materialize(rows.join(left.select("id"), "id"))
+
+    first = F.max_by("id", F.struct("w", -F.col("id"))).alias("a")
+    heads = tables.groupBy("key").agg(first)
     pairs = tables.join(heads, "key").where("a <> id").groupBy("id", "a").agg(F.count("*").alias("c"))
-    # each text first meets the one with which it shares most keys
+    # each text meets the first text with which it shares most keys
     best = pairs.groupBy(F.col("id").alias("b")).agg(F.max_by("a", F.struct("c", -F.col("a"))).alias("a"))
-    texts = materialize(rows.join(left.select("id"), "id"))
     links = materialize(_confirmed(best.select("a", "b"), texts))
     groups = materialize(connected_components(links))
 
     # what shares a key but no group yet is compared pair by pair
-    marked = tables.join(groups.withColumnRenamed("node", "id"), "id", "left").select("key", "id", F.coalesce("component", "id").alias("g"))
+    marked = tables.join(groups.withColumnRenamed("node", "id"), "id", "left").select("key", "i", "j", "id", F.coalesce("component", "id").alias("g"))
     open_keys = marked.groupBy("key").agg(F.min("g").alias("g1"), F.max("g").alias("g2")).where("g1 <> g2").select("key")
-    rest = marked.join(open_keys, "key").join(single.select("id", "n", "bits"), "id")
-    others = (
-        rest.alias("x")
-        .join(rest.alias("y"), (F.col("x.key") == F.col("y.key")) & (F.col("x.id") < F.col("y.id")) & (F.col("x.g") != F.col("y.g")) & ~_unlike("x", "y"))
-        .select(F.col("x.id").alias("a"), F.col("y.id").alias("b"))
-        .distinct()
-    )
-    links = links.unionByName(_confirmed(materialize(others), texts))
+    left_over = materialize(marked.join(open_keys, "key"))
+    sketches = materialize(_sketches(texts.join(left_over.select("id").distinct(), "id")))
+    others = materialize(_left_over_pairs(left_over, sketches))
+    links = links.unionByName(_confirmed(others, texts))
     groups = connected_components(links)
 
     owners = firsts.select("n", "f1", "f2", F.col("s.id").alias("node")).join(groups, "node", "left")
