@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.llm import bpe, licenses, near_duplicates, neighbours, personal, quality, rules, shards
+from marketlens.llm import bpe, licenses, near_duplicates, neighbours, packing, personal, quality, repeats, rules, shards
 
 
 def _documents(spark: SparkSession, root: str) -> DataFrame:
@@ -23,6 +23,16 @@ def quality_rules(spark: SparkSession, root: str) -> DataFrame:
     return rules.judge(_documents(spark, root))
 
 
+def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
+    """The sequence and place of every piece of every document."""
+    return packing.pack(_documents(spark, root))
+
+
+def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """What the removal of repeated passages leaves of every document."""
+    return repeats.digest_repeats(_documents(spark, root))
+
+
 def license_scan(spark: SparkSession, root: str) -> DataFrame:
     """License labels of every document."""
     return licenses.scan_licenses(_documents(spark, root))
