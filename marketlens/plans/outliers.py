@@ -35,14 +35,14 @@ def flat_outlier_flags(flats: DataFrame, lower: float = 0.01, upper: float = 0.9
 
 
 def iterative_outlier_trim(
-    flats: DataFrame, lower: float = 0.01, upper: float = 0.99, max_rounds: int | None = None
+    flats: DataFrame, lower: float = 0.01, upper: float = 0.99
 ) -> DataFrame:
     """Repeat the percentile trim on its own survivors until a round removes nothing or none are left.
 
     Each round's survivors are checkpointed to the shared checkpoint folder, so
     the plan of round k does not grow with k and a lost executor recomputes one
-    round at most.  The loop in the driver only counts rows.  ``max_rounds``
-    guards against a non-terminating input; by default there is no limit.
+    round at most.  The loop in the driver only counts rows, and ends because
+    every round but the last removes some.
     """
     current = materialize(flats.select(*flats.columns))
     size = current.count()
@@ -51,7 +51,7 @@ def iterative_outlier_trim(
         rounds += 1
         survivors = materialize(trim_outliers(current, lower, upper))
         kept = survivors.count()
-        if kept == size or kept == 0 or (max_rounds is not None and rounds >= max_rounds):
+        if kept == size or kept == 0:
             break
         current, size = survivors, kept
     return survivors.select("id", F.lit(rounds).cast("int").alias("rounds"))

@@ -73,35 +73,3 @@ def property_report(spark: SparkSession, root: str, out: str) -> DataFrame:
     """The four property analyses of snapshot ``root``, written under ``out``."""
     tables = read_tables(spark, root, list(_STAR))
     return run_report(spark, tables, PROPERTY_ANALYSES, out)
-
-
-def report_counts_sql(statements: Mapping[str, str]) -> str:
-    """DuckDB SQL of the (analysis, row_count) rows a report run returns, from each analysis's SQL."""
-    return "\nUNION ALL\n".join(
-        f"SELECT '{name}' AS analysis, (SELECT count(*) FROM ({sql}))::BIGINT AS row_count"
-        for name, sql in statements.items()
-    )
-
-
-GAME_REPORT_SQL = report_counts_sql(
-    {
-        "payer_share": game.PAYER_SHARE_SQL,
-        "payer_share_by_race": game.PAYER_SHARE_BY_RACE_SQL,
-        "purchase_amount_stats": game.PURCHASE_AMOUNT_STATS_SQL,
-        "zero_purchase_share": game.ZERO_PURCHASE_SHARE_SQL,
-        "payer_activity": game.PAYER_ACTIVITY_SQL,
-        "payer_activity_distinct": game.PAYER_ACTIVITY_DISTINCT_SQL,
-        "item_popularity": game.ITEM_POPULARITY_SQL,
-        "race_activity": game.RACE_ACTIVITY_SQL,
-        "purchase_frequency": game.PURCHASE_FREQUENCY_SQL,
-    }
-)
-
-PROPERTY_REPORT_SQL = report_counts_sql(
-    {
-        "flats_without_outliers": prop.FLATS_WITHOUT_OUTLIERS_SQL,
-        "listing_duration_segments": prop.LISTING_DURATION_SEGMENTS_SQL,
-        "listing_seasonality": prop.LISTING_SEASONALITY_SQL,
-        "locality_market_summary": prop.LOCALITY_MARKET_SUMMARY_SQL,
-    }
-)

@@ -21,7 +21,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
 from marketlens.functions.dates import event_time, month_start, parse_day, utc_day, utc_hour_start, valid_time
 from marketlens.functions.ratios import ratio
@@ -38,9 +38,6 @@ from marketlens.plans.loads import (
 from marketlens.sources.schemas import LISTINGS, PURCHASES
 from marketlens.sources.store import VersionedTable
 
-DEDUP_WATERMARK = "1 hour"
-
-
 def read_stream(spark: SparkSession, source: str, schema: StructType, files_per_trigger: int | None = None) -> DataFrame:
     """A file stream of Parquet files under ``source`` (a folder or a glob) with a fixed schema."""
     reader = spark.readStream.schema(schema)
@@ -49,11 +46,6 @@ def read_stream(spark: SparkSession, source: str, schema: StructType, files_per_
     return reader.parquet(source)
 
 
-def deduplicated(deliveries: DataFrame) -> DataFrame:
-    """Deliveries with exact copies dropped, under a bounded-state watermark."""
-    return deliveries.withWatermark("received_at", DEDUP_WATERMARK).dropDuplicates(["transaction_id", "received_at"])
-
-
 def run_batches(
     stream: DataFrame,
     handle: Callable[[DataFrame, int], None],
@@ -80,6 +72,35 @@ def run_batches(
     query.awaitTermination()
 
 
+SEEN_STATE = StructType([StructField("transaction_id", LongType())])
+
+
+def once_per_transaction(handle: Callable[[DataFrame, int], None], seen: VersionedTable) -> Callable[[DataFrame, int], None]:
+    """``handle`` for the rows of each batch whose transaction has not been handled before.
+
+    The ids handled so far are kept per event day and only read for the days of a batch, so
+    deliveries may arrive in any order and however late.  They are stored after ``handle`` is done;
+    a batch that is replayed after a stop meets the same rows again.
+    """
+
+    def each(batch: DataFrame, batch_id: int) -> None:
+        tag = f"batch:{batch_id}"
+        if seen.has_tag(tag):
+            return
+        rows = batch.dropDuplicates(["transaction_id"]).withColumn("_day", event_day())
+        days = [r[0] for r in rows.select("_day").distinct().collect()]
+        fresh = rows.join(seen.read(parts=days).select("transaction_id"), "transaction_id", "left_anti")
+        handle(fresh.drop("_day"), batch_id)
+        seen.commit(fresh.select("transaction_id", "_day"), part="_day", replace=False, tag=tag)
+
+    return each
+
+
+def seen_beside(table: VersionedTable) -> VersionedTable:
+    """The table of handled transaction ids that belongs to a stream's state."""
+    return VersionedTable(table.spark, f"{table.root}-transactions", SEEN_STATE)
+
+
 def fold(
     state: VersionedTable,
     partials: DataFrame,
@@ -229,8 +250,8 @@ def stream_daily_revenue(
         )
         fold(state, partials, ["day", "id"], ["rows", "revenue", "amounts"], F.date_format("day", "yyyy-MM-dd"), tag)
 
-    stream = deduplicated(timed_events(read_stream(spark, source, PURCHASES, files_per_trigger)))
-    run_batches(stream, handle, checkpoint, "daily_revenue")
+    stream = timed_events(read_stream(spark, source, PURCHASES, files_per_trigger))
+    run_batches(stream, once_per_transaction(handle, seen_beside(state)), checkpoint, "daily_revenue")
     return daily_revenue_view(state.read())
 
 
@@ -284,8 +305,8 @@ def stream_hourly_zero_share(
             f"batch:{batch_id}",
         )
 
-    stream = deduplicated(timed_events(read_stream(spark, source, PURCHASES, files_per_trigger)))
-    run_batches(stream, handle, checkpoint, "hourly_zero_share")
+    stream = timed_events(read_stream(spark, source, PURCHASES, files_per_trigger))
+    run_batches(stream, once_per_transaction(handle, seen_beside(state)), checkpoint, "hourly_zero_share")
     return totals(state.read(), ["hour_start"], ["purchases", "zero_purchases"]).select(
         "hour_start", "purchases", "zero_purchases", ratio("zero_purchases", "purchases").alias("zero_share")
     )
@@ -395,8 +416,8 @@ def stream_buyer_sessions(
         kept = batch.where(on_time(max_late_hours)).select("transaction_id", "id", "event_at", "amount")
         events.commit(kept.withColumn("_day", event_day()), part="_day", replace=False, tag=tag)
 
-    stream = deduplicated(timed_events(read_stream(spark, source, PURCHASES, files_per_trigger)))
-    run_batches(stream, handle, checkpoint, "buyer_sessions")
+    stream = timed_events(read_stream(spark, source, PURCHASES, files_per_trigger))
+    run_batches(stream, once_per_transaction(handle, seen_beside(events)), checkpoint, "buyer_sessions")
     return session_summary(events.read(), gap_seconds)
 
 
