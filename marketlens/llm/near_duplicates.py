@@ -29,8 +29,9 @@ SIMILAR = 75  # per cent of the union that two sets must share
 # Collections and hashes in each: a pair of texts at the threshold is missed by all 190 tables
 # with a probability below 0.0003, more similar ones far less often.
 COLLECTIONS, HASHES = 20, 3
-# Texts of one first text that are compared in one task.
+# Texts compared with each other, or with one first text, in a task; about.
 BLOCK = 2000
+PARTNERS = 20_000
 
 REMEMBERED = 300_000
 _ODD, _FINE = (
@@ -170,8 +171,8 @@ def _confirmed(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     The text of each first document meets those of its partners in blocks; rows stream through
     a task in order, and only one set is held at a time.
     """
-    pairs = pairs.join(pairs.groupBy("a").agg(F.count("*").alias("c")), "a")
-    block = pairs.withColumn("block", F.pmod(F.xxhash64("b"), F.ceil(F.col("c") / BLOCK)).cast("int"))
+    blocks = max(1, -(-pairs.count() // PARTNERS))
+    block = pairs.withColumn("block", F.pmod(F.xxhash64("b"), F.lit(blocks)))
     roles = block.select(F.col("b").alias("id"), "a", "block").unionByName(block.select(F.col("a").alias("id"), "a", "block").distinct())
     rows = roles.join(texts, "id").select("a", "block", (F.col("id") != F.col("a")).alias("partner"), "id", "text")
 
@@ -193,6 +194,22 @@ def _confirmed(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     return dealt.select("a", "partner", "id", "text").mapInPandas(compare, "a long, b long")
 
 
+def _origins(links: DataFrame) -> DataFrame:
+    """``node`` and ``origin``, one text for most of a group, where each text has one link to a first text.
+
+    Texts with the same origin are connected; two steps along the links do not always find it, and
+    what they leave apart is compared again.
+    """
+    found = links.select(F.col("b").alias("node"), F.col("a").alias("origin"))
+    for _ in range(2):
+        step = found.select(F.col("node").alias("origin"), F.col("origin").alias("next"))
+        after = F.coalesce("next", "origin")
+        # two texts that point at each other meet at the smaller
+        origin = F.when(after == F.col("node"), F.least("node", "origin")).otherwise(after)
+        found = found.join(step, "origin", "left").select("node", origin.alias("origin"))
+    return found
+
+
 def near_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_id") -> DataFrame:
     """The group of near duplicates of each document.
 
@@ -238,11 +255,11 @@ def near_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_id") ->
     pairs = tables.join(heads, "key").where("a <> id").groupBy("id", "a").agg(F.count("*").alias("c"))
     # each text meets the first text with which it shares most keys
     best = pairs.groupBy(F.col("id").alias("b")).agg(F.max_by("a", F.struct("c", -F.col("a"))).alias("a"))
-    links = materialize(_confirmed(best.select("a", "b"), texts))
-    groups = materialize(connected_components(links))
+    links = materialize(_confirmed(materialize(best.select("a", "b")), texts))
+    groups = materialize(_origins(links))
 
     # what shares a key but no group yet is compared pair by pair
-    marked = tables.join(groups.withColumnRenamed("node", "id"), "id", "left").select("key", "i", "j", "id", F.coalesce("component", "id").alias("g"))
+    marked = tables.join(groups.withColumnRenamed("node", "id"), "id", "left").select("key", "i", "j", "id", F.coalesce("origin", "id").alias("g"))
     open_keys = marked.groupBy("key").agg(F.min("g").alias("g1"), F.max("g").alias("g2")).where("g1 <> g2").select("key")
     left_over = materialize(marked.join(open_keys, "key"))
     sketches = materialize(_sketches(texts.join(left_over.select("id").distinct(), "id")))

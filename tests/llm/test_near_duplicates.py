@@ -75,6 +75,7 @@ def invented() -> list[tuple]:
 @pytest.mark.parametrize("block", [nd.BLOCK, 7])
 def test_groups(spark, monkeypatch, block):
     monkeypatch.setattr(nd, "BLOCK", block)
+    monkeypatch.setattr(nd, "PARTNERS", 10 * block)
     rows = invented()
     sets = {i: plain_set(t) for i, t, *_ in rows}
     ids = sorted(sets)
