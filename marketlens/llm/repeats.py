@@ -20,8 +20,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType
 
 from marketlens.llm.transforms import merge_transforms, shard_transform
 from marketlens.session import materialize
@@ -134,7 +136,9 @@ def _compare(rows: pd.DataFrame, parts: int) -> pd.DataFrame:
     A context that an earlier document has is a span to remove.  Where several differ, the first
     documents of each stay open: parts of their contexts may be equal.
     """
-    anchor, whole, key, at, size = _unpacked(rows, anchor=np.uint64, whole=np.uint64, key=np.int64, at=np.int64, size=np.uint8)
+    anchor, whole, key, at, size = _unpacked(rows, anchor=np.uint32, whole=np.dtype("V6"), key=np.int64, at=np.uint32, size=np.uint8)
+    whole = np.pad(whole.view(np.uint8).reshape(-1, 6), ((0, 0), (0, 2))).view(np.uint64)[:, 0]
+    at = at.astype(np.int64)
     order = np.lexsort((key, whole, anchor))
     anchor, whole, key, at, size = (x[order] for x in (anchor, whole, key, at, size))
     new_anchor = np.r_[True, anchor[1:] != anchor[:-1]]
@@ -213,9 +217,26 @@ def _compare_open(rows: pd.DataFrame, parts: int) -> pd.DataFrame:
 PLACES = "part long, key binary, start binary, end binary, open binary"
 
 
+@F.pandas_udf(BinaryType())
+def _compressed(texts: pd.Series) -> pd.Series:
+    """Texts in UTF-8, compressed for a shuffle; null is empty."""
+    press = zstandard.ZstdCompressor(level=3)
+    return pd.Series([press.compress((t or "").encode()) for t in texts], dtype=object)
+
+
+def _bytes(compressed: pd.Series) -> Iterator[bytes]:
+    return map(zstandard.ZstdDecompressor().decompress, compressed)
+
+
+def _keyed(docs: DataFrame, text: str, key: str) -> DataFrame:
+    """``key`` and compressed ``text`` of each row, for joins."""
+    return docs.select(docs[key].alias("key"), _compressed(docs[text]).alias("text"))
+
+
 def repeated_spans(docs: DataFrame, text: str = "text", key: str = "doc_id") -> DataFrame:
     """``key`` and ``spans`` (packed pairs of first byte and end) of documents with something to remove."""
-    rows = docs.where(docs[key].isNotNull() & (F.octet_length(docs[text]) >= LENGTH)).select(docs[key].cast("long").alias("key"), docs[text].alias("text"))
+    long_enough = docs.where(docs[key].isNotNull() & (F.octet_length(docs[text]) >= LENGTH))
+    rows = long_enough.select(docs[key].cast("long").alias("key"), docs[text].alias("text"))
     total = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     parts = max(8, int(total) // PART_BYTES)
 
@@ -230,13 +251,15 @@ def repeated_spans(docs: DataFrame, text: str = "text", key: str = "doc_id") ->
                 found.append((anchor, whole, np.array(keys, np.int64)[piece], first - starts[piece] + np.array(offsets)[piece], size.astype(np.uint8)))
             if found:
                 anchor, whole, key, at, size = map(np.concatenate, zip(*found))
-                yield _rows((anchor % np.uint64(parts)).astype(np.int64), {"anchor": anchor, "whole": whole, "key": key, "at": at, "size": size})
+                # The part tells most of an anchor's hash, and whole contexts are compared within one
+                # anchor only, so fewer bits do; different anchors taken for one merely stay open.
+                short = {"anchor": (anchor // np.uint64(parts)).astype(np.uint32), "whole": whole.view("V8").astype("V6")}
+                yield _rows((anchor % np.uint64(parts)).astype(np.int64), {**short, "key": key, "at": at.astype(np.uint32), "size": size})
 
     def extract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             strings, keys, at = [], [], []
-            for k, value, places in zip(batch["key"], batch["text"], batch["open"]):
-                data = value.encode()
+            for k, data, places in zip(batch["key"], _bytes(batch["text"]), batch["open"]):
                 pairs = np.frombuffer(places, np.int64).reshape(-1, 2)
                 pairs = pairs[pairs[:, 1] <= len(data)]
                 strings += [data[s:e] for s, e in pairs.tolist()]
@@ -261,7 +284,7 @@ def repeated_spans(docs: DataFrame, text: str = "text", key: str = "doc_id") ->
     arrays = "part long, anchor binary, whole binary, key binary, at binary, size binary"
     compared = rows.mapInPandas(cut, arrays).groupBy("part").applyInPandas(lambda x: _compare(x, parts), PLACES)
     found = materialize(compared.groupBy("part").applyInPandas(_by_document, "key long, spans binary, open binary"))
-    unsettled = rows.join(found.where(F.octet_length("open") > 0).select("key", "open"), "key")
+    unsettled = _keyed(long_enough, text, key).join(found.where(F.octet_length("open") > 0).select("key", "open"), "key")
     opened = unsettled.select("key", "text", "open").mapInPandas(extract, "part long, size binary, key binary, at binary, anchor binary, text binary")
     more = opened.groupBy("part").applyInPandas(lambda x: _compare_open(x, parts), PLACES)
     more = materialize(more.groupBy("part").applyInPandas(_by_document, "key long, spans binary, open binary"))
@@ -300,11 +323,11 @@ def digest_repeats(docs: DataFrame, text: str = "text", key: str = "doc_id") ->
     (maximal removed runs) and ``kept_sha256`` (of the remaining bytes).
     """
     spans = repeated_spans(docs, text, key).select(F.col(key).alias("_key"), F.col("spans").alias("_spans"))
-    rows = docs.select(docs[key].alias("key"), docs[text].alias("text")).join(spans, F.col("key") == F.col("_key"), "left")
+    rows = _keyed(docs, text, key).join(spans, F.col("key") == F.col("_key"), "left").select("key", "text", "_spans")
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            data = [(t or "").encode() for t in batch["text"]]
+            data = [*_bytes(batch["text"])]
             left = [_remaining(d, s) for d, s in zip(data, batch["_spans"])]
             yield pd.DataFrame(
                 {
@@ -317,4 +340,4 @@ def digest_repeats(docs: DataFrame, text: str = "text", key: str = "doc_id") ->
             )
 
     kind = docs.schema[key].dataType.simpleString()
-    return rows.select("key", "text", "_spans").mapInPandas(run, f"`{key}` {kind}, n_bytes long, n_removed long, n_spans long, kept_sha256 string")
+    return rows.mapInPandas(run, f"`{key}` {kind}, n_bytes long, n_removed long, n_spans long, kept_sha256 string")
