@@ -196,19 +196,28 @@ def _repeated_in(strings: list[bytes], key: np.ndarray, at: np.ndarray) -> tuple
     return _joined(key[number[later]], start, start + LENGTH)
 
 
+def _may_share(strings: list[bytes], anchor: list[int]) -> np.ndarray:
+    """Whether each context has most of some 50-byte string around its anchor in common with another.
+
+    A string that holds the anchor has from 0 to 26 bytes before it and the rest behind it.  For
+    each three such places, what lies in all three strings must occur twice; others cannot repeat.
+    """
+    spare, near = LENGTH - GRAM, 3
+    shared = np.zeros(len(strings), bool)
+    for before in range(0, spare + 1, near):
+        end = GRAM + spare - min(before + near - 1, spare)
+        middle = [hash(s[a - before : a + end]) if a >= before and a + end <= len(s) else ~i for i, (s, a) in enumerate(zip(strings, anchor))]
+        _, inverse, count = np.unique(middle, return_inverse=True, return_counts=True)
+        shared |= count[inverse] > 1
+    return shared
+
+
 def _compare_open(rows: pd.DataFrame, parts: int) -> pd.DataFrame:
     """Find equal strings in open contexts by merging the transforms of their shards."""
     text, size, key, at, anchor = _unpacked(rows, text=np.uint8, size=np.uint8, key=np.int64, at=np.int64, anchor=np.uint8)
     ends = np.cumsum(size, dtype=np.int64)
     strings = [text[e - n : e].tobytes() for e, n in zip(ends, size)]
-    # a string that holds the anchor also holds half of the other bytes on one side of it
-    side = (LENGTH - GRAM) // 2
-    left = [hash(s[a - side : a + GRAM]) if a >= side else ~i for i, (s, a) in enumerate(zip(strings, anchor.tolist()))]
-    right = [hash(s[a : a + GRAM + side]) if a + GRAM + side <= len(s) else ~i for i, (s, a) in enumerate(zip(strings, anchor.tolist()))]
-    shared = np.zeros(len(strings), bool)
-    for half in (left, right):
-        _, inverse, count = np.unique(half, return_inverse=True, return_counts=True)
-        shared |= count[inverse] > 1
+    shared = _may_share(strings, anchor.tolist())
     kept = np.flatnonzero(shared)
     spans = _repeated_in([strings[i] for i in kept], key[kept], at[kept]) if len(kept) else (key[:0], at[:0], at[:0])
     return _rows(spans[0] % parts, {"key": spans[0], "start": spans[1], "end": spans[2], "open": np.zeros(len(spans[0]), bool)})

@@ -17,14 +17,18 @@ def shard_transform(strings: list[bytes], depth: int) -> tuple[np.ndarray, np.nd
     ends = np.flatnonzero(text == END)
     rank = text.astype(np.int64) + len(ends)
     rank[ends] = np.arange(len(ends))
-    places, step = np.argsort(rank, kind="stable"), 1
+    # two ranks and a place fit one number, so that plain numbers are sorted
+    bits = (len(text) + 257).bit_length()
+    if 3 * bits > 63:
+        raise ValueError("a shard may hold at most two million bytes")
+    place = np.arange(len(text))
+    after, step = np.zeros(len(text), np.int64), 1
+    places = np.sort(rank << bits | place) & ((1 << bits) - 1)
     while step < depth:
-        after = np.zeros(len(text), np.int64)
-        after[:-step] = rank[step:]
-        key = rank * (len(text) + 257) + after
-        places = np.argsort(key, kind="stable")
-        ordered = key[places]
-        rank[places] = np.cumsum(np.r_[False, ordered[1:] != ordered[:-1]])
+        after[:-step], after[-step:] = rank[step:], 0
+        key = np.sort((rank << bits | after) << bits | place)
+        places, pair = key & ((1 << bits) - 1), key >> bits
+        rank[places] = np.cumsum(np.r_[False, pair[1:] != pair[:-1]])
         step *= 2
     before = text[places - 1]
     before[places == 0] = END
