@@ -2,23 +2,23 @@
 
 ``root`` is a snapshot folder holding one Parquet table per input
 (``{root}/{table}.parquet``).  Every job reads its tables with their declared
-schemas, failing on a missing column or a wrong type, and returns the analysis
-result as a lazily planned DataFrame.
+schemas, failing on a missing column or a wrong type, and returns the result as a
+DataFrame.  The thirteen core analyses also write theirs as a table.
 """
 
 from __future__ import annotations
 
 import hashlib
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.functions.dates import utc_day
 from marketlens.plans import buyers, game, items, loads, market, outliers, quality, reports, revenue
 from marketlens.plans import property as prop
 from marketlens.session import output_dir
-from marketlens.sources.store import VersionedTable
-from marketlens.sources.tables import read_table
+from marketlens.sources.store import VersionedTable, content_key
+from marketlens.sources.tables import read_table, table_path
 from marketlens.streaming import purchases as streams
 
 
@@ -26,52 +26,63 @@ def _t(spark: SparkSession, root: str, *names: str) -> list[DataFrame]:
     return [read_table(spark, root, n) for n in names]
 
 
+def _out(spark: SparkSession, job: str, root: str) -> str:
+    return output_dir(spark, f"{job}/{hashlib.sha1(root.rstrip('/').encode()).hexdigest()[:16]}")
+
+
+def _written(spark: SparkSession, root: str, name: str, result: DataFrame, *order: Column | str) -> DataFrame:
+    """Replace the table of analysis ``name`` by ``result`` and return it as written, in its order."""
+    table = VersionedTable(spark, _out(spark, name, root), result.schema)
+    table.commit(result, drop_others=True)
+    return table.read().orderBy(*order) if order else table.read()
+
+
 # Game monetization -------------------------------------------------------------------------
 
 
 def payer_share(spark: SparkSession, root: str) -> DataFrame:
     (players,) = _t(spark, root, "players")
-    return game.payer_share(players)
+    return _written(spark, root, "payer_share", game.payer_share(players))
 
 
 def payer_share_by_race(spark: SparkSession, root: str) -> DataFrame:
     players, races = _t(spark, root, "players", "races")
-    return game.payer_share_by_race(players, races)
+    return _written(spark, root, "payer_share_by_race", game.payer_share_by_race(players, races), F.col("race").asc_nulls_last())
 
 
 def purchase_amount_stats(spark: SparkSession, root: str) -> DataFrame:
     (purchases,) = _t(spark, root, "purchases")
-    return game.purchase_amount_stats(purchases)
+    return _written(spark, root, "purchase_amount_stats", game.purchase_amount_stats(purchases))
 
 
 def zero_purchase_share(spark: SparkSession, root: str) -> DataFrame:
     (purchases,) = _t(spark, root, "purchases")
-    return game.zero_purchase_share(purchases)
+    return _written(spark, root, "zero_purchase_share", game.zero_purchase_share(purchases))
 
 
 def payer_activity(spark: SparkSession, root: str) -> DataFrame:
     players, purchases = _t(spark, root, "players", "purchases")
-    return game.payer_activity(players, purchases)
+    return _written(spark, root, "payer_activity", game.payer_activity(players, purchases))
 
 
 def payer_activity_distinct(spark: SparkSession, root: str) -> DataFrame:
     players, purchases = _t(spark, root, "players", "purchases")
-    return game.payer_activity_distinct(players, purchases)
+    return _written(spark, root, "payer_activity_distinct", game.payer_activity_distinct(players, purchases))
 
 
 def item_popularity(spark: SparkSession, root: str) -> DataFrame:
     purchases, items = _t(spark, root, "purchases", "item_catalog")
-    return game.item_popularity(purchases, items)
+    return _written(spark, root, "item_popularity", game.item_popularity(purchases, items), F.col("total_sales").desc())
 
 
 def race_activity(spark: SparkSession, root: str) -> DataFrame:
     races, players, purchases = _t(spark, root, "races", "players", "purchases")
-    return game.race_activity(races, players, purchases)
+    return _written(spark, root, "race_activity", game.race_activity(races, players, purchases))
 
 
 def purchase_frequency(spark: SparkSession, root: str) -> DataFrame:
     purchases, players = _t(spark, root, "purchases", "players")
-    return game.purchase_frequency(purchases, players)
+    return _written(spark, root, "purchase_frequency", game.purchase_frequency(purchases, players), F.col("frequency_category").asc_nulls_last())
 
 
 # Property market ---------------------------------------------------------------------------
@@ -79,19 +90,19 @@ def purchase_frequency(spark: SparkSession, root: str) -> DataFrame:
 
 def flats_without_outliers(spark: SparkSession, root: str) -> DataFrame:
     (flats,) = _t(spark, root, "flats")
-    return prop.flats_without_outliers(flats)
+    return _written(spark, root, "flats_without_outliers", prop.flats_without_outliers(flats))
 
 
 def listing_duration_segments(spark: SparkSession, root: str) -> DataFrame:
-    return prop.listing_duration_segments(*_t(spark, root, "flats", "listings", "localities", "settlement_types"))
+    return _written(spark, root, "listing_duration_segments", prop.listing_duration_segments(*_t(spark, root, "flats", "listings", "localities", "settlement_types")), "region", "exposition_period")
 
 
 def listing_seasonality(spark: SparkSession, root: str) -> DataFrame:
-    return prop.listing_seasonality(*_t(spark, root, "flats", "listings", "localities", "settlement_types"))
+    return _written(spark, root, "listing_seasonality", prop.listing_seasonality(*_t(spark, root, "flats", "listings", "localities", "settlement_types")), "publication_rank", "publication_month")
 
 
 def locality_market_summary(spark: SparkSession, root: str) -> DataFrame:
-    return prop.locality_market_summary(*_t(spark, root, "flats", "listings", "localities"))
+    return _written(spark, root, "locality_market_summary", prop.locality_market_summary(*_t(spark, root, "flats", "listings", "localities")), F.col("total_ads").desc())
 
 
 # Players, buyers and revenue -----------------------------------------------------------------
@@ -112,6 +123,11 @@ def seller_sales(spark: SparkSession, root: str) -> DataFrame:
     return revenue.seller_sales(purchases)
 
 
+def seller_revenue_concentration(spark: SparkSession, root: str) -> DataFrame:
+    (purchases,) = _t(spark, root, "purchases")
+    return buyers.seller_revenue_concentration(purchases)
+
+
 def first_purchase_delay(spark: SparkSession, root: str) -> DataFrame:
     players, purchases = _t(spark, root, "players", "purchases")
     return buyers.first_purchase_delay(players, purchases)
@@ -246,6 +262,10 @@ def late_arrival_profile(spark: SparkSession, root: str) -> DataFrame:
 _STAR = ("flats", "listings", "localities", "settlement_types")
 
 
+def time_on_market_drivers(spark: SparkSession, root: str) -> DataFrame:
+    return prop.time_on_market_drivers(*_t(spark, root, *_STAR))
+
+
 def locality_duration_segments(spark: SparkSession, root: str) -> DataFrame:
     return market.locality_duration_segments(*_t(spark, root, *_STAR))
 
@@ -321,10 +341,6 @@ def iterative_outlier_trim(spark: SparkSession, root: str) -> DataFrame:
 # and checkpoints and resumes from them.
 
 
-def _out(spark: SparkSession, job: str, root: str) -> str:
-    return output_dir(spark, f"{job}/{hashlib.sha1(root.rstrip('/').encode()).hexdigest()[:16]}")
-
-
 def stream_source(root: str, name: str) -> str:
     """A file-stream glob matching the Parquet file or folder of table ``name`` in ``root``."""
     return f"{root.rstrip('/')}/{{{name}.parquet}}"
@@ -366,12 +382,17 @@ def listings_enriched_load(spark: SparkSession, root: str) -> DataFrame:
     return loads.load_enriched_listings(*tables, table)
 
 
+def _report_out(spark: SparkSession, job: str, root: str, *names: str) -> str:
+    """The output folder of a report on what the snapshot's tables hold now."""
+    return output_dir(spark, f"{job}/{content_key(spark, [table_path(root, n) for n in names])}")
+
+
 def game_report_run(spark: SparkSession, root: str) -> DataFrame:
-    return reports.game_report(spark, root, _out(spark, "game_report_run", root))
+    return reports.game_report(spark, root, _report_out(spark, "game_report_run", root, "players", "races", "purchases", "item_catalog"))
 
 
 def property_report_run(spark: SparkSession, root: str) -> DataFrame:
-    return reports.property_report(spark, root, _out(spark, "property_report_run", root))
+    return reports.property_report(spark, root, _report_out(spark, "property_report_run", root, *_STAR))
 
 
 def _stream_tables(spark: SparkSession, job: str, root: str):

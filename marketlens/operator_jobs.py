@@ -134,7 +134,11 @@ def join_star(spark: SparkSession, root: str) -> DataFrame:
 def join_left(spark: SparkSession, root: str) -> DataFrame:
     """Every race with each of its players, a race without players once with a NULL player."""
     players = _t(spark, root, "players").select("id", "race_id")
-    return _t(spark, root, "races").join(players, "race_id", "left").select("race_id", "race", "id")
+    races = _t(spark, root, "races")
+    # Races are few: an inner join broadcasts them and leaves the players where they are.
+    matched = players.join(races, "race_id", "inner").select("race_id", "race", "id")
+    without = races.join(players.select("race_id").distinct(), "race_id", "left_anti")
+    return matched.unionByName(without.withColumn("id", F.lit(None).cast("long")))
 
 
 def join_left_matched(spark: SparkSession, root: str) -> DataFrame:

@@ -4,10 +4,7 @@ For every distinct (group, value) the operator returns how many rows of the
 group have a strictly smaller value.  Rows are first collapsed to a histogram,
 range-partitioned on (group, value) and checkpointed; each partition then only
 needs the counts of the earlier partitions of the same group, which form a
-table of at most groups + partitions rows.  When the largest group has at most
-``window_limit`` distinct values, one window per group over the histogram does
-the same in one step.
-"""
+table of at most groups + partitions rows."""
 
 from __future__ import annotations
 
@@ -20,36 +17,20 @@ from marketlens.operators.joins import join_null_safe
 from marketlens.session import materialize
 
 
-# Largest number of distinct values per group that the window way holds in one task.
-WINDOW_LIMIT = 1_000_000
-
-
-def cumulative_counts(
-    df: DataFrame, value: Column | str, by: Sequence[str] = (), window_limit: int = WINDOW_LIMIT
-) -> DataFrame:
+def cumulative_counts(df: DataFrame, value: Column | str, by: Sequence[str] = ()) -> DataFrame:
     """Columns: ``by``..., ``value``, ``rows`` (rows with it), ``below`` (rows strictly lower), ``n``.
 
     NULL values are left out.
     """
     keys = list(by)
     v = F.col(value) if isinstance(value, str) else value
-    hist = materialize(
+    hist = (
         df.select(*keys, v.alias("value"))
         .where(F.col("value").isNotNull())
         .groupBy(*keys, "value")
         .agg(F.count(F.lit(1)).alias("rows"))
     )
     group_w = Window.partitionBy(*keys) if keys else Window.partitionBy()
-    largest = hist.groupBy(*keys).agg(F.count(F.lit(1)).alias("_d")).agg(F.max("_d")).first()[0] or 0
-    if largest <= window_limit:
-        lower = group_w.orderBy("value").rowsBetween(Window.unboundedPreceding, -1)
-        return hist.select(
-            *keys,
-            "value",
-            "rows",
-            F.coalesce(F.sum("rows").over(lower), F.lit(0)).alias("below"),
-            F.sum("rows").over(group_w).alias("n"),
-        )
     order = [F.col(k).asc_nulls_first() for k in keys] + [F.col("value").asc()]
     ranged = materialize(hist.repartitionByRange(*order).withColumn("_pid", F.spark_partition_id()))
     part = ranged.groupBy(*keys, "_pid").agg(F.sum("rows").alias("_pc"))

@@ -5,9 +5,6 @@ task.  Here rows are range-partitioned on the sort key (Spark samples the key to
 choose balanced, ordered bounds, so a value shared by many rows is split by the
 tie-breaker), sorted within partitions and numbered locally; per-partition counts
 (one row per partition) give each partition its offset.
-
-When there are at most ``window_limit`` rows, they are numbered by one ordered
-window instead, which holds at most that many rows in a task.
 """
 
 from __future__ import annotations
@@ -20,34 +17,20 @@ from pyspark.sql import functions as F
 from marketlens.session import materialize
 
 
-# Largest row count that the window way numbers in one task.
-WINDOW_LIMIT = 1_000_000
-
-
 def global_positions(
     df: DataFrame,
     order: Sequence[Column],
     position: str = "position",
     total: str = "total",
-    window_limit: int = WINDOW_LIMIT,
 ) -> DataFrame:
     """Add the 1-based position of each row in ``order`` and the row count.
 
     ``order`` must be a total order (end it with a unique key) for positions to be
-    reproducible.  The rows are checkpointed first, so a lost executor cannot
-    renumber them, and their count chooses the way to number them.
+    reproducible.  The dealt rows are checkpointed, so a lost executor cannot
+    renumber them.
     """
-    rows = materialize(df)
-    n = rows.count()
-    if n <= window_limit:
-        # At most window_limit rows meet in the one task of this window.
-        return rows.select(
-            "*",
-            F.row_number().over(Window.orderBy(*order)).cast("long").alias(position),
-            F.lit(n).cast("long").alias(total),
-        )
     ranged = (
-        rows.repartitionByRange(*order)
+        df.repartitionByRange(*order)
         .sortWithinPartitions(*order)
         .withColumn("_pid", F.spark_partition_id())
         .withColumn("_mid", F.monotonically_increasing_id())
@@ -87,8 +70,8 @@ def tile_of_position(pos: Column, total: Column, tiles: int) -> Column:
 
 
 def equal_tiles(
-    df: DataFrame, tiles: int, order: Sequence[Column], tile: str = "tile", window_limit: int = WINDOW_LIMIT
+    df: DataFrame, tiles: int, order: Sequence[Column], tile: str = "tile"
 ) -> DataFrame:
     """Cut rows, in ``order``, into ``tiles`` consecutive tiles of equal size (±1)."""
-    pos = global_positions(df, order, position="_pos", total="_total", window_limit=window_limit)
+    pos = global_positions(df, order, position="_pos", total="_total")
     return pos.withColumn(tile, tile_of_position(F.col("_pos"), F.col("_total"), tiles)).drop("_pos", "_total")

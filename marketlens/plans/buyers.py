@@ -90,34 +90,41 @@ def buyer_spend_deciles(purchases: DataFrame, tiles: int = 10) -> DataFrame:
     )
 
 
-def revenue_concentration(purchases: DataFrame) -> DataFrame:
-    """Buyers, spend shares of the top 1% and 10% of buyers, and the Gini coefficient of spend.
+def concentration(totals: DataFrame, key: str, count_name: str) -> DataFrame:
+    """How unequal ``spend`` is among the rows of ``totals``, one per ``key``.
 
-    With buyers numbered j = 1..N by spend descending, the sum of |x_i - x_j| over
+    Returns one row: their number, the shares of the top 1% and 10%, and the Gini coefficient.
+    With rows numbered j = 1..N by spend descending, the sum of |x_i - x_j| over
     ordered pairs is 2 * sum((N + 1 - 2j) * x_j), so the Gini coefficient needs
     one global numbering and one sum, not the pairs.
     """
-    spend = positive_spend(purchases)
-    ranked = global_positions(spend, [F.col("spend").desc(), F.col("id").asc()], position="j", total="n")
-    n = F.max("n")
-    top1 = F.ceil(F.lit(0.01) * F.col("n"))
-    top10 = F.ceil(F.lit(0.1) * F.col("n"))
+    ranked = global_positions(totals, [F.col("spend").desc(), F.col(key).asc()], position="j", total="n")
     stats = ranked.agg(
+        F.count(F.lit(1)).alias(count_name),
         F.sum("spend").alias("_s"),
-        F.sum(F.when(F.col("j") <= top1, F.col("spend"))).alias("_top1"),
-        F.sum(F.when(F.col("j") <= top10, F.col("spend"))).alias("_top10"),
+        F.sum(F.when(F.col("j") <= F.ceil(F.col("n") / 100), F.col("spend"))).alias("_top1"),
+        F.sum(F.when(F.col("j") <= F.ceil(F.col("n") / 10), F.col("spend"))).alias("_top10"),
         F.sum((F.col("n") + 1 - 2 * F.col("j")).cast("double") * F.col("spend")).alias("_g"),
-        n.alias("_n"),
     )
-    buyers = spend.agg(F.count(F.lit(1)).alias("buyers"))
-    return buyers.select(
-        "buyers",
-        ratio(stats.select("_top1").scalar(), stats.select("_s").scalar()).alias("top1_share"),
-        ratio(stats.select("_top10").scalar(), stats.select("_s").scalar()).alias("top10_share"),
-        ratio(stats.select("_g").scalar(), stats.select(F.col("_n") * F.col("_s")).scalar()).alias("gini"),
+    return stats.select(
+        count_name,
+        ratio(F.col("_top1"), F.col("_s")).alias("top1_share"),
+        ratio(F.col("_top10"), F.col("_s")).alias("top10_share"),
+        ratio(F.col("_g"), F.col(count_name) * F.col("_s")).alias("gini"),
     )
 
 
+def revenue_concentration(purchases: DataFrame) -> DataFrame:
+    """Buyers, spend shares of the top 1% and 10% of buyers, and the Gini coefficient of spend."""
+    return concentration(positive_spend(purchases), "id", "buyers")
+
+
+def seller_revenue_concentration(purchases: DataFrame) -> DataFrame:
+    """The same for the positive revenue of sellers; purchases without a seller are left out."""
+    sold = purchases.where(F.col("seller_id").isNotNull() & (F.col("amount") > 0))
+    return concentration(sold.groupBy("seller_id").agg(F.sum("amount").alias("spend")), "seller_id", "sellers")
+
+
 def valid_events(purchases: DataFrame) -> DataFrame:
     """Rows with a valid day and time, one per transaction, with their UTC event time."""
     return (
@@ -220,6 +227,16 @@ SELECT (SELECT count(*) FROM s)::BIGINT AS buyers,
 FROM r
 """
 
+SELLER_REVENUE_CONCENTRATION_SQL = """
+WITH s AS (SELECT seller_id, sum(amount) AS x FROM purchases WHERE amount > 0 AND seller_id IS NOT NULL GROUP BY seller_id),
+r AS (SELECT x, row_number() OVER (ORDER BY x DESC, seller_id) AS j, count(*) OVER () AS n FROM s)
+SELECT count(*) AS sellers,
+       sum(x) FILTER (WHERE j <= ceil(n / 100)) / sum(x) AS top1_share,
+       sum(x) FILTER (WHERE j <= ceil(n / 10)) / sum(x) AS top10_share,
+       sum((n + 1 - 2 * j) * x) / (max(n) * sum(x)) AS gini
+FROM r
+"""
+
 BUYER_SESSIONS_SQL = f"""
 WITH e AS (
   SELECT DISTINCT transaction_id, id, amount,

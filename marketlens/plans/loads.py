@@ -24,6 +24,7 @@ from pyspark.sql.types import (
 
 from marketlens.functions.dates import add_days, event_time, parse_day, utc_day, valid_time
 from marketlens.functions.ratios import unit_price
+from marketlens.session import materialize
 from marketlens.sources.schemas import PURCHASES
 from marketlens.sources.store import VersionedTable
 
@@ -102,26 +103,31 @@ def merge_purchase_batch(
     """Upsert one batch of raw deliveries into the clean table by transaction id.
 
     Valid rows replace the committed row of the same transaction or are
-    inserted; invalid rows go to the quarantine under ``batch_id``.  Only the
-    event days present in the batch are read and rewritten, in one commit.  A
-    batch id already committed is skipped, so merging a batch twice changes
-    nothing.
+    inserted; invalid rows form the part ``batch_id`` of the quarantine.  Rows
+    that are new are appended to their event day; a day is rewritten only when
+    a committed row of it changes.  Merging a batch again changes nothing, and
+    rows that it has gained since are added.
     """
-    tag = f"batch:{batch_id}"
-    if not quarantine.has_tag(tag):
-        flagged = flag_purchases(batch)
-        quarantine.commit(
-            quarantined_purchases(flagged).withColumn("_batch", F.lit(batch_id)), part="_batch", tag=tag
-        )
-    if clean.has_tag(tag):
-        return clean.read()
     flagged = flag_purchases(batch)
+    quarantine.commit(quarantined_purchases(flagged).withColumn("_batch", F.lit(batch_id)), part="_batch")
     valid = clean_purchases(flagged).withColumn("_day", event_day())
-    # One row per event day of the batch: bounded by the calendar span, not the rows.
+    # One row per event day of the batch, here and below: bounded by the calendar span, not the rows.
     days = [r[0] for r in valid.select("_day").distinct().collect()]
-    current = clean.read(parts=days).withColumn("_day", event_day())
-    kept = current.join(valid.select("transaction_id"), "transaction_id", "left_anti")
-    clean.commit(kept.unionByName(valid), part="_day", replace=True, tag=tag)
+    stored = clean.read(parts=days).select("transaction_id", F.struct(*CLEAN_COLUMNS).alias("_stored"))
+    rows = materialize(
+        valid.join(stored, "transaction_id", "left")
+        .where(~F.col("_stored").eqNullSafe(F.struct(*CLEAN_COLUMNS)))
+        .select(*CLEAN_COLUMNS, "_day", F.col("_stored").isNotNull().alias("_changed"))
+    )
+    touched = {r[0]: r[1] for r in rows.groupBy("_day").agg(F.max("_changed")).collect()}
+    if not touched:
+        return clean.read()
+    rewritten = [day for day, changed in touched.items() if changed]
+    written = rows.drop("_changed")
+    if rewritten:
+        current = clean.read(parts=rewritten).withColumn("_day", event_day())
+        written = written.unionByName(current.join(rows.select("transaction_id"), "transaction_id", "left_anti"))
+    clean.commit(written, part="_day", replace=rewritten)
     return clean.read()
 
 

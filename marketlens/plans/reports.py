@@ -13,6 +13,7 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from marketlens.plans import game
 from marketlens.plans import property as prop
@@ -52,13 +53,15 @@ def run_report(
     """Write every analysis not yet committed under ``out`` and return (analysis, row_count) rows."""
     counts = []
     for name, analysis in analyses.items():
-        result = analysis(tables)
-        table = VersionedTable(spark, f"{out.rstrip('/')}/{name}", result.schema)
-        if not table.is_committed():
-            table.commit(result)
-        rows = table.manifest()["rows"]
+        folder = f"{out.rstrip('/')}/{name}"
+        # The count is committed last, so a table that has one is finished and is not planned again.
+        rows = VersionedTable(spark, folder, StructType()).manifest()["rows"]
         if rows is None:
+            result = analysis(tables)
+            table = VersionedTable(spark, folder, result.schema)
+            table.commit(result, drop_others=True)
             rows = table.read().count()
+            table.commit(None, rows=rows)
         counts.append((name, int(rows)))
     return spark.createDataFrame(counts, "analysis string, row_count bigint")
 

@@ -3,7 +3,7 @@
 A table folder holds data files written by Spark and a ``_commits`` folder of
 small JSON manifests.  Commit ``n`` lists, per named part of the table (an
 event day, a stream batch, "all"), the data folders that make up that part.
-A writer first lets Spark write the new data under ``data/<commit id>``, then
+A writer first lets Spark write the new data under ``data/commit=<id>``, then
 publishes the manifest by writing it under a temporary name and renaming it to
 ``_commits/<n>.json``.  Readers only follow the newest manifest, so a job that
 stops half way leaves the table exactly as the previous commit left it, and
@@ -15,9 +15,10 @@ already applied), which makes replays of the same step no-ops.
 
 from __future__ import annotations
 
+import hashlib
 import json
 import uuid
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -71,6 +72,18 @@ class _FS:
         return bool(self.fs.rename(self.path(tmp), self.path(p)))
 
 
+def content_key(spark: SparkSession, paths: Iterable[str]) -> str:
+    """A name for what files and folders hold now, from the path, size and time of each file."""
+    found = []
+    for path in paths:
+        store = _FS(spark, path)
+        files = store.fs.listFiles(store.path(path), True)
+        while files.hasNext():
+            file = files.next()
+            found.append(f"{file.getPath().toString()} {file.getLen()} {file.getModificationTime()}")
+    return hashlib.sha1("\n".join(sorted(found)).encode()).hexdigest()[:16]
+
+
 class VersionedTable:
     """A table folder whose content is the data listed by its newest commit."""
 
@@ -102,33 +115,23 @@ class VersionedTable:
     def read(self, parts: Iterable[str] | None = None) -> DataFrame:
         """The committed rows, optionally only those of the named parts.
 
-        Each commit's data folder is read once, with its part folders pruned to
-        the listed ones, so reading a table of many parts lists a few roots
-        rather than one path per part.
+        All folders are read in one scan, pruned to the listed parts.
         """
         listed = self.manifest()["parts"]
         names = listed if parts is None else [p for p in parts if p in listed]
-        by_commit: dict[str, list[str]] = {}
-        for name in names:
-            for folder in listed[name]:
-                # The part name is the decoded folder value that partition discovery yields.
-                commit_dir = folder.rsplit("/", 1)[0]
-                by_commit.setdefault(commit_dir, []).append(name)
-        if not by_commit:
+        # "data/commit=<id>/part=<name>", with the name as partition discovery decodes it
+        listed_pairs = [(folder.split("/")[1], name) for name in names for folder in listed[name]]
+        if not listed_pairs:
             return self.spark.createDataFrame([], self.schema)
-        with_part = StructType(list(self.schema.fields) + [StructField("part", StringType())])
-        frames = [
-            self.spark.read.schema(with_part)
-            .option("basePath", f"{self.root}/{commit_dir}")
-            .parquet(f"{self.root}/{commit_dir}")
-            .where(F.col("part").isin(values))
-            .drop("part")
-            for commit_dir, values in sorted(by_commit.items())
-        ]
-        out = frames[0]
-        for frame in frames[1:]:
-            out = out.unionByName(frame)
-        return out
+        stored = StructType([*self.schema.fields, StructField("commit", StringType()), StructField("part", StringType())])
+        commits = sorted({commit for commit, _ in listed_pairs})
+        return (
+            self.spark.read.schema(stored)
+            .option("basePath", f"{self.root}/data")
+            .parquet(*[f"{self.root}/data/{commit}" for commit in commits])
+            .where(F.concat(F.lit("commit="), "commit", F.lit("/"), "part").isin([f"{c}/{name}" for c, name in listed_pairs]))
+            .select(*self.schema.fieldNames())
+        )
 
     def part_names(self) -> list[str]:
         return sorted(self.manifest()["parts"])
@@ -139,7 +142,7 @@ class VersionedTable:
         self,
         df: DataFrame | None,
         part: str | None = None,
-        replace: bool = True,
+        replace: bool | Collection[str] = True,
         drop_others: bool = False,
         tag: str | None = None,
         rows: int | None = None,
@@ -149,7 +152,7 @@ class VersionedTable:
         ``part`` names a string column whose values split the rows into parts
         (it is not stored in the files); without it the rows form the part
         "all".  A written part replaces the committed part of the same name when
-        ``replace``, else it is added next to it.  ``drop_others`` leaves every
+        ``replace`` (or when ``replace`` names it), else it is added next to it.  ``drop_others`` leaves every
         unwritten part out of the new commit.  ``tag`` is recorded so that
         callers can skip a step that was already committed.
         """
@@ -157,7 +160,7 @@ class VersionedTable:
         commit_id = uuid.uuid4().hex
         written: dict[str, list[str]] = {}
         if df is not None:
-            folder = f"data/{commit_id}"
+            folder = f"data/commit={commit_id}"
             if part is None:
                 df.select(*self.schema.fieldNames()).write.parquet(f"{self.root}/{folder}/part=all")
                 written["all"] = [f"{folder}/part=all"]
@@ -173,7 +176,8 @@ class VersionedTable:
                         written[value] = [f"{folder}/{name}"]
         parts = {} if drop_others else dict(base["parts"])
         for name, folders in written.items():
-            parts[name] = folders if replace or name not in parts else parts[name] + folders
+            anew = replace if isinstance(replace, bool) else name in replace
+            parts[name] = folders if anew or name not in parts else parts[name] + folders
         manifest = {
             "commit": base["commit"] + 1,
             "parts": parts,

@@ -38,11 +38,14 @@ from marketlens.plans.loads import (
 from marketlens.sources.schemas import LISTINGS, PURCHASES
 from marketlens.sources.store import VersionedTable
 
+# Files in a micro-batch unless a job names another number, so that a backlog is taken in steps.
+FILES_PER_BATCH = 1000
+
+
 def read_stream(spark: SparkSession, source: str, schema: StructType, files_per_trigger: int | None = None) -> DataFrame:
     """A file stream of Parquet files under ``source`` (a folder or a glob) with a fixed schema."""
     reader = spark.readStream.schema(schema)
-    if files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+    reader = reader.option("maxFilesPerTrigger", files_per_trigger or FILES_PER_BATCH)
     return reader.parquet(source)
 
 

@@ -8,6 +8,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
+from marketlens import jobs
 from marketlens.functions.dates import parse_day, valid_time
 from marketlens.plans import game, market
 from marketlens.plans import property as prop
@@ -104,3 +105,28 @@ def test_streams_keep_rows_that_arrive_out_of_order(spark, sf001, tmp_path):
     assert shares.agg(F.sum("purchases")).first()[0] == last_day.count()
     columns = ["transaction_id", "id", "event_at"]
     rows_match(events.read().select(*columns).collect(), last_day.select(*columns).collect())
+
+
+def test_time_on_market_drivers_leave_out_only_their_own_nulls(spark):
+    flats = spark.createDataFrame(
+        [(1, 1, 1, None, 30.0, 8.0, 2, None), (2, 1, 1, 2, None, 10.0, 4, 9000.0)],
+        "id long, city_id int, type_id int, balcony int, living_area double, kitchen_area double, floor int, airports_nearest double",
+    )
+    listings = spark.createDataFrame([(1, 10.0, 2e6), (2, 20.0, 2e6)], "id long, days_exposition double, last_price double")
+    cities = spark.createDataFrame([(1, "Выборг")], "city_id int, city string")
+    types = spark.createDataFrame([(1, "город")], "type_id int, type string")
+    (row,) = prop.time_on_market_drivers(flats, listings, cities, types).collect()
+    assert tuple(row)[2:] == (2, 2.0, 30.0, 9.0, 3.0, 9000.0)
+
+
+def test_core_results_are_written_and_returned_in_order(spark, sf001):
+    sales = [r.total_sales for r in jobs.item_popularity(spark, sf001).collect()]
+    assert sales == sorted(sales, reverse=True)
+    ranks = [(r.publication_rank, r.publication_month) for r in jobs.listing_seasonality(spark, sf001).collect()]
+    assert ranks == sorted(ranks)
+    ads = [r.total_ads for r in jobs.locality_market_summary(spark, sf001).collect()]
+    assert ads == sorted(ads, reverse=True)
+    table = VersionedTable(spark, jobs._out(spark, "item_popularity", sf001), jobs.item_popularity(spark, sf001).schema)
+    assert table.read().count() == len(sales)
+    drivers = [r.ad_count for r in jobs.time_on_market_drivers(spark, sf001).collect()]
+    assert drivers == [r.ad_count for r in jobs.listing_duration_segments(spark, sf001).collect()]

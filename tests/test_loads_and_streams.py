@@ -12,7 +12,7 @@ import random
 
 import pytest
 
-from marketlens.plans import loads
+from marketlens.plans import loads, reports
 from marketlens.sources.schemas import PURCHASES
 from marketlens.sources.store import VersionedTable
 from marketlens.streaming import purchases as streams
@@ -112,6 +112,29 @@ def test_merging_daily_batches_in_any_order_equals_the_load(spark, raw, folder):
     rows_match(clean.read().collect(), expected)
 
 
+def test_merging_a_fuller_batch_adds_its_other_rows(spark, raw, folder):
+    expected_clean, expected_q = _tables(spark, folder, "load")
+    expected = loads.load_clean_purchases(raw, expected_clean, expected_q).collect()
+    clean, quarantine = _tables(spark, folder, "fuller")
+    for batch in (raw.where("transaction_id % 2 = 0"), raw):
+        loads.merge_purchase_batch(batch, clean, quarantine, "day")
+    rows_match(clean.read().collect(), expected)
+    assert quarantine.read().count() == expected_q.read().count()
+
+
+def test_report_plans_no_finished_analysis_again(spark, folder):
+    planned = []
+
+    def analysis(tables):
+        planned.append(1)
+        return tables["t"]
+
+    for _ in range(2):
+        rows = reports.run_report(spark, {"t": spark.range(7)}, {"numbers": analysis}, f"{folder}/report").collect()
+        assert [tuple(r) for r in rows] == [("numbers", 7)]
+    assert len(planned) == 1
+
+
 def test_upsert_replaces_rows_and_stop_leaves_table_unchanged(spark, raw, folder, monkeypatch):
     clean, quarantine = _tables(spark, folder, "upsert")
     loads.load_clean_purchases(raw, clean, quarantine)

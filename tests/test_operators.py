@@ -40,14 +40,13 @@ def test_pair_counts_match_brute_force_across_small_batches(spark):
     assert got == dict(expected)
 
 
-@pytest.mark.parametrize("window_limit", [0, 1_000_000])
-def test_discrete_percentiles_with_a_hot_group(spark, window_limit):
+def test_discrete_percentiles_with_a_hot_group(spark):
     rnd = random.Random(2)
     rows = [("hot", float(rnd.randrange(500))) for _ in range(5000)]
     rows += [("one", 3.0), ("pair", 1.0), ("pair", 2.0), ("nulls", None), ("hot", None)]
     df = spark.createDataFrame(rows, "g string, x double")
     levels = {"p01": 0.01, "p50": 0.5, "p99": 0.99, "p100": 1.0, "p29": 0.29}
-    found = discrete_percentiles(df, "x", levels, by=["g"], window_limit=window_limit).collect()
+    found = discrete_percentiles(df, "x", levels, by=["g"]).collect()
     got = {r.g: r for r in found}
     assert set(got) == {"hot", "one", "pair"}
     for g, r in got.items():
@@ -58,13 +57,12 @@ def test_discrete_percentiles_with_a_hot_group(spark, window_limit):
             assert r[name] == values[position - 1]
 
 
-@pytest.mark.parametrize("window_limit", [0, 1_000_000])
-def test_equal_tiles_match_ntile(spark, window_limit):
+def test_equal_tiles_match_ntile(spark):
     rnd = random.Random(9)
     rows = [(i, float(rnd.randrange(20)) if i % 13 else None) for i in range(1, 1004)]
     df = spark.createDataFrame(rows, "id long, x double")
     order = [F.col("x").desc_nulls_first(), F.col("id")]
-    got = {r.id: r.tile for r in equal_tiles(df, 10, order, window_limit=window_limit).collect()}
+    got = {r.id: r.tile for r in equal_tiles(df, 10, order).collect()}
     ordered = sorted(rows, key=lambda r: (r[1] is not None, -(r[1] or 0), r[0]))
     n, k = len(ordered), 10
     q, r = divmod(n, k)
@@ -77,11 +75,10 @@ def test_equal_tiles_match_ntile(spark, window_limit):
     assert got == expected
 
 
-@pytest.mark.parametrize("window_limit", [0, 1_000_000])
-def test_cumulative_counts_count_strictly_lower_values(spark, window_limit):
+def test_cumulative_counts_count_strictly_lower_values(spark):
     rows = [("a", 1.0), ("a", 1.0), ("a", 2.0), ("a", 5.0), ("b", 7.0), ("b", None), (None, 3.0), (None, 3.0)]
     df = spark.createDataFrame(rows, "g string, v double")
-    found = cumulative_counts(df, "v", by=["g"], window_limit=window_limit).collect()
+    found = cumulative_counts(df, "v", by=["g"]).collect()
     got = sorted((tuple(r) for r in found), key=str)
     assert got == sorted(
         [("a", 1.0, 2, 0, 4), ("a", 2.0, 1, 2, 4), ("a", 5.0, 1, 3, 4), ("b", 7.0, 1, 0, 1), (None, 3.0, 2, 0, 2)],
@@ -115,10 +112,9 @@ def test_sessionize_matches_a_sequential_scan(spark):
     assert got == expected
 
 
-@pytest.mark.parametrize("window_limit", [0, 1_000_000])
 @pytest.mark.parametrize("tiles", [1, 3, 7])
-def test_equal_tiles_sizes_differ_by_at_most_one(spark, tiles, window_limit):
+def test_equal_tiles_sizes_differ_by_at_most_one(spark, tiles):
     df = spark.range(50).withColumn("x", F.lit(1.0))
-    tiled = equal_tiles(df, tiles, [F.col("x"), F.col("id")], window_limit=window_limit)
+    tiled = equal_tiles(df, tiles, [F.col("x"), F.col("id")])
     sizes = sorted(r["count"] for r in tiled.groupBy("tile").count().collect())
     assert sizes[-1] - sizes[0] <= 1 and sum(sizes) == 50
