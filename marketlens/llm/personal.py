@@ -4,15 +4,18 @@ Patterns find e-mail addresses, IP addresses, card and phone numbers.  Around ea
 protected entities, the words of the corpus are counted: a term discloses an entity when
 meeting the term tells nearly as much as the entity itself, that is when their pointwise
 mutual information comes close to the information content of the entity.  Such terms are
-found in the documents that hold the entity and are generalised like the entity.
+generalised like the entity wherever they stand, also in documents without the entity.
 """
 
 from __future__ import annotations
 
+from uuid import uuid4
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.llm.columns import bound
+from marketlens.session import checkpoint_dir
 
 # In the order in which spans are listed.  A search starts where the last match ended or a
 # new run of characters begins, and runs are never given back, so long runs cost no more.
@@ -101,6 +104,24 @@ def _joined(spans: Column) -> Column:
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", F.get(names, s["kind"]), s["start"], s["end"])), ",")
 
 
+def _replaced(text: Column, spans: Column, names: Column) -> Column:
+    """``text`` with each span replaced by the name of its kind; of overlapping spans, the first and longest is named."""
+    ordered = F.array_sort(F.transform(spans, lambda s: F.struct(s["start"].alias("start"), (-s["end"]).alias("before"), s["kind"].alias("kind"))))
+    start = F.struct(F.lit("").alias("out"), F.lit(0).alias("at"))
+
+    def put(state: Column, s: Column) -> Column:
+        gap = F.substring(text, state["at"] + 1, F.greatest(s["start"] - state["at"], F.lit(0)))
+        name = F.when(s["start"] >= state["at"], F.get(names, s["kind"])).otherwise(F.lit(""))
+        return F.struct(F.concat(state["out"], gap, name).alias("out"), F.greatest(state["at"], -s["before"]).alias("at"))
+
+    return F.aggregate(ordered, start, put, lambda x: F.concat(x["out"], F.substring(text, x["at"] + 1, F.length(text))))
+
+
+def _words(text: Column) -> Column:
+    """The different words of a text, in lower case."""
+    return F.array_distinct(F.split(F.lower(text), BETWEEN))
+
+
 def disclosing_terms(docs: DataFrame, found: DataFrame, text: str = "text") -> DataFrame:
     """Pairs of a protected entity (``value``) and a ``term`` that discloses it.
 
@@ -134,25 +155,26 @@ def _with_row(docs: DataFrame, text: str, key: str) -> DataFrame:
     return docs.select(F.struct(docs[key].alias("key"), F.xxhash64(value).alias("hash")).alias("row"), value.alias("text"))
 
 
-def _term_spans(docs: DataFrame, text: str, key: str) -> DataFrame:
-    """The places of disclosing terms: ``row`` and ``terms``, only where there are some."""
+def _stored(rows: DataFrame) -> DataFrame:
+    """``rows`` written to the shared checkpoint folder, so that joins are planned by their true size."""
+    path = f"{checkpoint_dir(rows.sparkSession)}/terms-{uuid4().hex}"
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def _with_terms(docs: DataFrame, text: str, key: str) -> DataFrame:
+    """The disclosing terms in each text that has some: ``_row`` and ``_terms``."""
     rows = _with_row(docs, text, key)
     found = rows.where(F.col("text").rlike("[@0-9]")).withColumn("spans", _entities(F.col("text"))).where(F.size("spans") > 0)
-    terms = (
-        found.select("row", F.explode("spans.value").alias("value"))
-        .join(disclosing_terms(docs, found, text), "value")
-        .select("row", "term")
-        .distinct()
-    )
-    pattern = F.concat(F.lit(r"(?iu)(?<![\p{L}\p{N}])"), F.col("term"), F.lit(r"(?![\p{L}\p{N}])"))
-    return (
-        found.select("row", "text")
-        .distinct()
-        .join(terms, "row")
-        .select("row", F.explode(_places(F.col("text"), pattern, len(PATTERNS))).alias("s"))
-        .groupBy("row")
-        .agg(F.sort_array(F.collect_set("s")).alias("terms"))
-    )
+    terms = _stored(disclosing_terms(docs, found, text).select("term").distinct())
+    words = rows.select("row", F.explode(_words(F.col("text"))).alias("term"))
+    return _stored(words.join(terms, "term").groupBy(F.col("row").alias("_row")).agg(F.collect_set("term").alias("_terms")))
+
+
+def _term_spans(text: Column, terms: Column) -> Column:
+    """The places of all ``terms``, in order; none if there are no terms."""
+    pattern = F.concat(F.lit(r"(?iu)(?<![\p{L}\p{N}])(?:"), F.array_join(terms, "|"), F.lit(r")(?![\p{L}\p{N}])"))
+    return F.coalesce(F.when(terms.isNotNull(), _places(text, pattern, len(PATTERNS))), F.array().cast(f"array<{SPAN}>"))
 
 
 def find_personal_data(docs: DataFrame, text: str = "text", key: str = "doc_id") -> DataFrame:
@@ -163,49 +185,33 @@ def find_personal_data(docs: DataFrame, text: str = "text", key: str = "doc_id")
     commas; in code points, the end exclusive).  A null text counts as empty.  Repeated rows get
     a row each; other columns are ignored.
     """
-    rows = _with_row(docs, text, key).select("row", _entities(F.col("text")).alias("spans"))
+    terms = _with_terms(docs, text, key)
+    rows = _with_row(docs, text, key)
+    rows = rows.join(terms, rows["row"].eqNullSafe(terms["_row"]), "left")
+    rows = rows.select("row", _entities(F.col("text")).alias("spans"), _joined(_term_spans(F.col("text"), F.col("_terms"))).alias("added"))
 
     def count(kind: str) -> Column:
         return F.size(F.filter("spans", lambda s: s["kind"] == KINDS.index(kind))).cast("long").alias(f"n_{kind}")
 
     counts = [count(kind) for kind in PATTERNS]
-    rows = rows.select("row", *counts, _joined(F.col("spans")).alias("base"))
-    terms = _term_spans(docs, text, key).select(F.col("row").alias("_row"), _joined(F.col("terms")).alias("added"))
-    return rows.join(terms, rows["row"].eqNullSafe(terms["_row"]), "left").select(
+    rows = rows.select("row", *counts, _joined(F.col("spans")).alias("base"), "added")
+    return rows.select(
         F.col("row.key").alias(key),
         *[f"n_{kind}" for kind in PATTERNS],
         F.sha2("base", 256).alias("base_sha256"),
-        F.concat_ws(",", F.when(F.col("base") != "", F.col("base")), "added").alias("spans"),
+        F.concat_ws(",", *[F.when(F.col(c) != "", F.col(c)) for c in ("base", "added")]).alias("spans"),
     )
 
 
 def redact(docs: DataFrame, text: str = "text", key: str = "doc_id") -> DataFrame:
     """``docs`` with each entity and disclosing term replaced by its kind, such as <EMAIL>.
 
-    All columns and rows are kept; null texts stay null.  Only documents that hold a digit or an
-    @ are joined with the terms; the others pass as they are.
+    All columns and rows are kept; null texts stay null.
     """
-    marked = F.coalesce(docs[text].rlike("[@0-9]"), F.lit(False))
-    plain, held = docs.where(~marked), docs.where(marked)
     names = F.array(*[F.lit(f"<{k.upper()}>") for k in KINDS])
-    terms = _term_spans(docs, text, key).select(F.col("row").alias("_row"), F.col("terms").alias("_terms"))
-    row = F.struct(held[key].alias("key"), F.xxhash64(held[text]).alias("hash"))
-    none = F.array().cast(f"array<{SPAN}>")
-    joined = held.join(terms, row.eqNullSafe(terms["_row"]), "left")
-    spans = F.array_sort(
-        F.transform(
-            F.concat(_entities(held[text]), F.coalesce("_terms", none)),
-            lambda s: F.struct(s["start"].alias("start"), (-s["end"]).alias("before"), s["kind"].alias("kind")),
-        )
-    )
-    start = F.struct(F.lit("").alias("out"), F.lit(0).alias("at"))
-
-    def put(state: Column, s: Column) -> Column:
-        """Text up to the span and the name of its kind; of overlapping spans, the first and longest is named."""
-        gap = F.substring(held[text], state["at"] + 1, F.greatest(s["start"] - state["at"], F.lit(0)))
-        name = F.when(s["start"] >= state["at"], F.get(names, s["kind"])).otherwise(F.lit(""))
-        return F.struct(F.concat(state["out"], gap, name).alias("out"), F.greatest(state["at"], -s["before"]).alias("at"))
-
-    clean = F.aggregate(spans, start, put, lambda x: F.concat(x["out"], F.substring(held[text], x["at"] + 1, F.length(held[text]))))
-    columns = [clean.alias(c) if c == text else held[c] for c in docs.columns]
-    return plain.unionByName(joined.select(*columns))
+    terms = _with_terms(docs, text, key)
+    row = F.struct(docs[key].alias("key"), F.xxhash64(docs[text]).alias("hash"))
+    joined = docs.join(terms, row.eqNullSafe(terms["_row"]), "left")
+    spans = F.concat(_entities(docs[text]), _term_spans(docs[text], F.col("_terms")))
+    clean = F.when(docs[text].isNotNull(), bound(spans, lambda s: F.when(F.size(s) > 0, _replaced(docs[text], s, names)).otherwise(docs[text])))
+    return joined.select(*[clean.alias(c) if c == text else docs[c] for c in docs.columns])

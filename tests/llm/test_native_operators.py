@@ -181,6 +181,17 @@ def test_a_name_that_always_stands_by_an_address_is_generalised(spark):
     assert personal.redact(docs.limit(0)).count() == 0
 
 
+def test_a_disclosing_name_is_generalised_in_texts_without_the_address(spark):
+    # an invented person and address
+    rows = [(i, f"they wrote page{i} Zorblatt wrote from zb@mail.example.com") for i in range(8)]
+    rows += [(10, "Later zorblatt left"), (11, "Zorblatts and the river")] + [(20 + i, f"they wrote from page{i} later and left the river") for i in range(200)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert result(personal.find_personal_data(docs))[10]["spans"] == "term:6:14"
+    clean = result(personal.redact(docs))
+    assert clean[10]["text"] == "Later <TERM> left"
+    assert {k: clean[k]["text"] for k, _ in rows[9:]} == dict(rows[9:])
+
+
 def test_redaction_names_the_first_of_overlapping_spans(spark):
     docs = spark.createDataFrame([(1, "é call +1 555 010 7788 or 10.0.0.1@a.example.org now")], "doc_id long, text string")
     assert personal.redact(docs).first().text == "é call <PHONE> or <EMAIL> now"
