@@ -1,7 +1,7 @@
 """Personal data in texts, and the terms that give it away.
 
-Patterns find e-mail addresses, IP addresses, card and phone numbers.  Around each of these
-protected entities, the words of the corpus are counted: a term discloses an entity when
+Patterns find e-mail addresses, IP addresses, card and phone numbers.  In the documents that hold
+one of these protected entities, the other words are counted: a term discloses an entity when
 meeting the term tells nearly as much as the entity itself, that is when their pointwise
 mutual information comes close to the information content of the entity.  Such terms are
 generalised like the entity wherever they stand, also in documents without the entity.
@@ -28,11 +28,10 @@ PATTERNS = {
 }
 KINDS = [*PATTERNS, "term"]
 
-# A term discloses an entity from this part of the entity's information on, if it stands near
-# it in so many different surroundings; surroundings reach so many characters to each side.
-DISCLOSURE = 0.8
-SURROUNDINGS = 3
-REACH = 60
+# A term discloses an entity from this part of the entity's information on, if so many different
+# texts hold both.
+DISCLOSURE = 0.9
+TEXTS = 3
 
 BETWEEN = r"[^\p{L}\p{N}]+"
 SPAN = "struct<kind:int,start:int,end:int,value:string>"
@@ -125,28 +124,27 @@ def _words(text: Column) -> Column:
 def disclosing_terms(docs: DataFrame, found: DataFrame, text: str = "text") -> DataFrame:
     """Pairs of a protected entity (``value``) and a ``term`` that discloses it.
 
-    ``found`` has the key columns, text and ``spans`` of the documents with entities.  Copies of
-    the same surroundings count once as evidence.  Document frequencies cover all of ``docs``.
+    ``found`` has the key columns, text and ``spans`` of the documents with entities.  A term may
+    stand anywhere in the text outside the entities.  Copies of a text count once as evidence.
+    Document frequencies cover all of ``docs``.
     """
     total = docs.count()
-    entities = found.select("row", "text", F.explode("spans").alias("s")).select("row", "s.value", "text", "s.start", "s.end")
-    # words cut at the edge of the surroundings are left out
-    before = F.regexp_replace(F.substring("text", F.greatest(F.col("start") - (REACH - 1), F.lit(1)), F.least(F.col("start"), F.lit(REACH))), r"^[\p{L}\p{N}]+", "")
-    after = F.regexp_replace(F.substring("text", F.col("end") + 1, F.lit(REACH)), r"[\p{L}\p{N}]+$", "")
-    near = entities.select("row", "value", F.lower(F.concat(before, F.lit(" "), after)).alias("around"))
+    texts = F.count_distinct("row.hash") >= TEXTS
+    entities = found.select("row", F.explode(F.array_distinct("spans.value")).alias("value"))
+    of_entity = entities.groupBy("value").agg(F.count_distinct("row").alias("with_entity"), texts.alias("enough")).where("enough").drop("enough")
+    blanks = F.array(*[F.lit(" ") for _ in KINDS])
+    others = found.select("row", F.explode(_words(_replaced(F.col("text"), F.col("spans"), blanks))).alias("term")).where(F.length("term") > 2)
     pairs = (
-        near.select("row", "value", F.xxhash64("around").alias("place"), F.explode(F.array_distinct(F.split("around", BETWEEN))).alias("term"))
-        .where(F.length("term") > 2)
+        entities.join(of_entity, "value")
+        .join(others, "row")
         .groupBy("value", "term")
-        .agg(F.count_distinct("place").alias("places"), F.count_distinct("row").alias("together"))
-        .where(F.col("places") >= SURROUNDINGS)
+        .agg(F.first("with_entity").alias("with_entity"), F.count_distinct("row").alias("together"), texts.alias("enough"))
+        .where("enough")
     )
-    of_entity = entities.groupBy("value").agg(F.count_distinct("row").alias("with_entity"))
-    words = docs.select(F.explode(F.array_distinct(F.split(F.lower(docs[text]), BETWEEN))).alias("term"))
-    of_term = words.groupBy("term").agg(F.count("*").alias("with_term"))
+    of_term = docs.select(F.explode(_words(docs[text])).alias("term")).groupBy("term").agg(F.count("*").alias("with_term"))
     information = F.log2(F.lit(float(max(total, 1))) / F.col("with_entity"))
     mutual = F.log2(F.col("together") * F.lit(float(max(total, 1))) / (F.col("with_entity") * F.col("with_term")))
-    return pairs.join(of_entity, "value").join(of_term, "term").where(mutual >= DISCLOSURE * information).select("value", "term")
+    return pairs.join(of_term, "term").where(mutual >= DISCLOSURE * information).select("value", "term")
 
 
 def _with_row(docs: DataFrame, text: str, key: str) -> DataFrame:

@@ -192,6 +192,19 @@ def test_a_disclosing_name_is_generalised_in_texts_without_the_address(spark):
     assert {k: clean[k]["text"] for k, _ in rows[9:]} == dict(rows[9:])
 
 
+def test_disclosing_names_are_found_at_the_edges_and_far_from_the_address(spark):
+    far = "they wrote of the river and the stone and the paper " * 5
+    # invented persons and addresses
+    rows = [(i, f"Zorblatt: zb@mail.example.com, page{i}") for i in range(6)]
+    rows += [(10 + i, f"from page{i} to qu@mail.example.com Quibbler") for i in range(6)]
+    rows += [(20 + i, f"Vextor\n{far} page{i} {far}\nvx@mail.example.com") for i in range(6)]
+    rows += [(100 + i, f"from page{i} to {far}") for i in range(200)]
+    clean = result(personal.redact(spark.createDataFrame(rows, "doc_id long, text string")))
+    assert clean[0]["text"] == "<TERM>: <EMAIL>, page0"
+    assert clean[10]["text"] == "from page0 to <EMAIL> <TERM>"
+    assert clean[20]["text"] == f"<TERM>\n{far} page0 {far}\n<EMAIL>"
+
+
 def test_redaction_names_the_first_of_overlapping_spans(spark):
     docs = spark.createDataFrame([(1, "é call +1 555 010 7788 or 10.0.0.1@a.example.org now")], "doc_id long, text string")
     assert personal.redact(docs).first().text == "é call <PHONE> or <EMAIL> now"
