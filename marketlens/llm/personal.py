@@ -133,7 +133,7 @@ def disclosing_terms(docs: DataFrame, found: DataFrame, text: str = "text") -> D
     entities = found.select("row", F.explode(F.array_distinct("spans.value")).alias("value"))
     of_entity = entities.groupBy("value").agg(F.count_distinct("row").alias("with_entity"), texts.alias("enough")).where("enough").drop("enough")
     blanks = F.array(*[F.lit(" ") for _ in KINDS])
-    others = found.select("row", F.explode(_words(_replaced(F.col("text"), F.col("spans"), blanks))).alias("term")).where(F.length("term") > 2)
+    others = found.select("row", F.explode(_words(_replaced(F.col("text"), F.col("spans"), blanks))).alias("term")).where(F.col("term") != "")
     pairs = (
         entities.join(of_entity, "value")
         .join(others, "row")

@@ -205,6 +205,16 @@ def test_disclosing_names_are_found_at_the_edges_and_far_from_the_address(spark)
     assert clean[20]["text"] == f"<TERM>\n{far} page0 {far}\n<EMAIL>"
 
 
+def test_short_disclosing_names_are_generalised(spark):
+    # invented persons and addresses
+    rows = [(i, f"page{i} Wu wrote from the river, wu@mail.example.com") for i in range(6)]
+    rows += [(10 + i, f"page{i} 李 wrote from the river, li@mail.example.com") for i in range(6)]
+    rows += [(20 + i, f"page{i} wrote from the river") for i in range(200)]
+    clean = result(personal.redact(spark.createDataFrame(rows, "doc_id long, text string")))
+    assert clean[0]["text"] == "page0 <TERM> wrote from the river, <EMAIL>"
+    assert clean[10]["text"] == "page0 <TERM> wrote from the river, <EMAIL>"
+
+
 def test_redaction_names_the_first_of_overlapping_spans(spark):
     docs = spark.createDataFrame([(1, "é call +1 555 010 7788 or 10.0.0.1@a.example.org now")], "doc_id long, text string")
     assert personal.redact(docs).first().text == "é call <PHONE> or <EMAIL> now"
