@@ -7,7 +7,8 @@ Every 50-byte string has an anchor: the 24 bytes in it with the smallest hash.
 strings with the same anchor form a context, about 13 of them.  Equal strings have equal anchors,
 so contexts only need to be compared with those of the same anchor.  Most are equal as a whole or
 stand alone.  The rest, where a passage begins or ends, are sorted into Burrows-Wheeler transforms,
-shard by shard; merging these yields the intervals of equal strings (see ``transforms``).
+shard by shard; merging these yields the intervals of equal strings (see ``transforms``).  An anchor
+with very many of them is split into groups; what is first in its group is then compared by string.
 
 All tables are dealt by anchor or by document into parts whose number grows with the text, and
 rows carry packed arrays, so a task holds a few megabytes, whatever the size of the corpus.
@@ -36,6 +37,9 @@ PART_BYTES = 8 << 20
 CHUNK = 1 << 20
 SHARD = 8192
 
+# Open contexts of one anchor that are compared in one task.
+TOGETHER = 1 << 15
+
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 _LOW = np.uint64(0xFFFFFFFF)
 _powers: list[np.ndarray] = []
@@ -124,17 +128,19 @@ def _joined(key: np.ndarray, start: np.ndarray, end: np.ndarray) -> tuple[np.nda
         return key, start, end
     # ends so far, kept apart by document
     document = np.cumsum(np.r_[0, key[1:] != key[:-1]])
-    reach = np.maximum.accumulate(end + document * (1 << 40)) - document * (1 << 40)
+    apart = document * (end.max() + 1)
+    reach = np.maximum.accumulate(end + apart) - apart
     new = np.r_[True, (key[1:] != key[:-1]) | (start[1:] > reach[:-1])]
     first = np.flatnonzero(new)
     return key[first], start[first], reach[np.r_[first[1:], len(key)] - 1]
 
 
-def _compare(rows: pd.DataFrame, parts: int) -> pd.DataFrame:
+def _compare(rows: pd.DataFrame, parts: int, together: int) -> pd.DataFrame:
     """Compare whole contexts of the same anchors.
 
     A context that an earlier document has is a span to remove.  Where several differ, the first
-    documents of each stay open: parts of their contexts may be equal.
+    documents of each stay open: parts of their contexts may be equal.  ``open`` is 0 for spans and
+    1 for open contexts, or from 2 on the group if an anchor has more than ``together`` of them.
     """
     anchor, whole, key, at, size = _unpacked(rows, anchor=np.uint32, whole=np.dtype("V6"), key=np.int64, at=np.uint32, size=np.uint8)
     whole = np.pad(whole.view(np.uint8).reshape(-1, 6), ((0, 0), (0, 2))).view(np.uint64)[:, 0]
@@ -150,6 +156,10 @@ def _compare(rows: pd.DataFrame, parts: int) -> pd.DataFrame:
     later = key != owner
     spans = _joined(key[later], at[later], at[later] + size[later])
     kept = ~later & differ
+    own = group[kept]
+    count = np.bincount(own, minlength=1)
+    rank = np.arange(len(own)) - (np.cumsum(count) - count)[own]
+    groups = np.where(count[own] > together, 2 + rank // together, 1)
     key = np.concatenate([spans[0], key[kept]])
     return _rows(
         key % parts,
@@ -157,18 +167,22 @@ def _compare(rows: pd.DataFrame, parts: int) -> pd.DataFrame:
             "key": key,
             "start": np.concatenate([spans[1], at[kept]]),
             "end": np.concatenate([spans[2], at[kept] + size[kept]]),
-            "open": np.repeat([False, True], [len(spans[0]), kept.sum()]),
+            "open": np.concatenate([np.zeros(len(spans[0]), np.int32), groups.astype(np.int32)]),
         },
     )
 
 
 def _by_document(rows: pd.DataFrame) -> pd.DataFrame:
-    """One row for each document, with its spans and its open contexts."""
-    key, start, end, is_open = _unpacked(rows, key=np.int64, start=np.int64, end=np.int64, open=bool)
+    """One row for each document, with its spans and its open contexts.
+
+    An open context is packed as its first byte and, in one number, its group and its size.
+    """
+    key, start, end, group = _unpacked(rows, key=np.int64, start=np.int64, end=np.int64, open=np.int32)
+    is_open = group > 0
     found: dict[int, list[bytes]] = {}
     spans = _joined(key[~is_open], start[~is_open], end[~is_open])
     order = np.lexsort((start[is_open], key[is_open]))
-    for column, (k, s, e) in enumerate((spans, [x[is_open][order] for x in (key, start, end)])):
+    for column, (k, s, e) in enumerate((spans, [x[is_open][order] for x in (key, start, end - start | group.astype(np.int64) << 8)])):
         numbers, firsts = np.unique(k, return_index=True)
         for number, places in zip(numbers, np.split(np.stack([s, e], axis=1), firsts[1:])):
             found.setdefault(int(number), [b"", b""])[column] = places.tobytes()
@@ -176,7 +190,10 @@ def _by_document(rows: pd.DataFrame) -> pd.DataFrame:
 
 
 def _repeated_in(strings: list[bytes], key: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Spans of the 50-byte strings in these contexts that a document with a smaller key has."""
+    """Spans of the 50-byte strings in these contexts that a document with a smaller key has.
+
+    Also returns the context and the offset in it of each string that none has.
+    """
     shards = [strings[i : i + SHARD] for i in range(0, len(strings), SHARD)]
     sorted_shards = [shard_transform(shard, LENGTH) for shard in shards]
     interval = merge_transforms([before for _, before in sorted_shards], LENGTH)
@@ -193,7 +210,7 @@ def _repeated_in(strings: list[bytes], key: np.ndarray, at: np.ndarray) -> tuple
     np.minimum.at(first, interval, key[number])
     later = key[number] > first[interval]
     start = at[number[later]] + offset[later]
-    return _joined(key[number[later]], start, start + LENGTH)
+    return _joined(key[number[later]], start, start + LENGTH), number[~later], offset[~later]
 
 
 def _may_share(strings: list[bytes], anchor: list[int]) -> np.ndarray:
@@ -213,14 +230,41 @@ def _may_share(strings: list[bytes], anchor: list[int]) -> np.ndarray:
 
 
 def _compare_open(rows: pd.DataFrame, parts: int) -> pd.DataFrame:
-    """Find equal strings in open contexts by merging the transforms of their shards."""
+    """Find equal strings in open contexts by merging the transforms of their shards.
+
+    Parts from ``parts`` on are groups of a split anchor.  Their first strings may have an earlier
+    document in another group, so they are returned too, dealt by their hash.
+    """
     text, size, key, at, anchor = _unpacked(rows, text=np.uint8, size=np.uint8, key=np.int64, at=np.int64, anchor=np.uint8)
     ends = np.cumsum(size, dtype=np.int64)
     strings = [text[e - n : e].tobytes() for e, n in zip(ends, size)]
-    shared = _may_share(strings, anchor.tolist())
-    kept = np.flatnonzero(shared)
-    spans = _repeated_in([strings[i] for i in kept], key[kept], at[kept]) if len(kept) else (key[:0], at[:0], at[:0])
-    return _rows(spans[0] % parts, {"key": spans[0], "start": spans[1], "end": spans[2], "open": np.zeros(len(spans[0]), bool)})
+    split = rows["part"].iloc[0] >= parts
+    kept = np.arange(len(strings)) if split else np.flatnonzero(_may_share(strings, anchor.tolist()))
+    if not len(kept):
+        return pd.DataFrame({c: [] for c in ("part", "key", "start", "end", "open", "string")})
+    spans, number, offset = _repeated_in([strings[i] for i in kept], key[kept], at[kept])
+    out = _rows(spans[0] % parts, {"key": spans[0], "start": spans[1], "end": spans[2], "open": np.zeros(len(spans[0]), np.int32)}).assign(string=None)
+    if not split:
+        return out
+    hashes = b"".join(hashlib.blake2b(strings[n][o : o + LENGTH], digest_size=16).digest() for n, o in zip(number.tolist(), offset.tolist()))
+    part = parts + (np.frombuffer(hashes, np.uint64)[::2] % np.uint64(parts)).astype(np.int64)
+    start = at[number] + offset
+    first = _rows(part, {"key": key[number], "start": start, "string": np.frombuffer(hashes, "V16")}).assign(end=None, open=None)
+    return pd.concat([x for x in (out, first) if len(x)])[["part", "key", "start", "end", "open", "string"]]
+
+
+def _settle(rows: pd.DataFrame, parts: int) -> pd.DataFrame:
+    """One row for each document, with the spans found in open contexts or by comparing the first strings of groups."""
+    if rows["part"].iloc[0] < parts:
+        return _by_document(rows)
+    key, start, string = _unpacked(rows, key=np.int64, start=np.int64, string=np.dtype("V16"))
+    halves = string.view(np.uint64).reshape(-1, 2)
+    order = np.lexsort((key, halves[:, 1], halves[:, 0]))
+    key, start, halves = key[order], start[order], halves[order]
+    new = np.r_[True, (halves[1:] != halves[:-1]).any(axis=1)]
+    later = key != key[new][np.cumsum(new) - 1]
+    key, start = key[later], start[later]
+    return _by_document(_rows(key * 0, {"key": key, "start": start, "end": start + LENGTH, "open": np.zeros(len(key), np.int32)}))
 
 
 PLACES = "part long, key binary, start binary, end binary, open binary"
@@ -247,7 +291,7 @@ def repeated_spans(docs: DataFrame, text: str = "text", key: str = "doc_id") ->
     long_enough = docs.where(docs[key].isNotNull() & (F.octet_length(docs[text]) >= LENGTH))
     rows = long_enough.select(docs[key].cast("long").alias("key"), docs[text].alias("text"))
     total = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    parts = max(8, int(total) // PART_BYTES)
+    parts, together = max(8, int(total) // PART_BYTES), TOGETHER
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -267,15 +311,16 @@ def repeated_spans(docs: DataFrame, text: str = "text", key: str = "doc_id") ->
 
     def extract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            strings, keys, at = [], [], []
+            strings, keys, at, groups = [], [], [], []
             for k, data, places in zip(batch["key"], _bytes(batch["text"]), batch["open"]):
                 pairs = np.frombuffer(places, np.int64).reshape(-1, 2)
-                pairs = pairs[pairs[:, 1] <= len(data)]
-                strings += [data[s:e] for s, e in pairs.tolist()]
+                pairs = pairs[pairs[:, 0] + (pairs[:, 1] & 255) <= len(data)]
+                strings += [data[s : s + (n & 255)] for s, n in pairs.tolist()]
                 keys += [k] * len(pairs)
                 at.append(pairs[:, 0])
+                groups.append(pairs[:, 1] >> 8)
             if strings:
-                keys, at, size = np.array(keys), np.concatenate(at), np.array([len(s) for s in strings])
+                keys, at, groups, size = np.array(keys), np.concatenate(at), np.concatenate(groups), np.array([len(s) for s in strings])
                 for i in range(0, len(strings), CHUNK // 100):
                     part = slice(i, i + CHUNK // 100)
                     ends = np.cumsum(size[part])
@@ -283,7 +328,7 @@ def repeated_spans(docs: DataFrame, text: str = "text", key: str = "doc_id") ->
                     joined = b"".join(strings[part])
                     anchor, _, first, _, place = contexts(np.frombuffer(joined, np.uint8), starts, ends)
                     own = np.searchsorted(first, starts)
-                    number = (anchor[own] % np.uint64(parts)).astype(np.int64)
+                    number = (anchor[own] % np.uint64(parts)).astype(np.int64) + (groups[part] - 1) * parts
                     out = _rows(number, {"size": size[part].astype(np.uint8), "key": keys[part], "at": at[part], "anchor": (place[own] - starts).astype(np.uint8)})
                     order = np.argsort(number, kind="stable")
                     cuts = np.unique(number[order], return_index=True)[1]
@@ -291,12 +336,12 @@ def repeated_spans(docs: DataFrame, text: str = "text", key: str = "doc_id") ->
                     yield out
 
     arrays = "part long, anchor binary, whole binary, key binary, at binary, size binary"
-    compared = rows.mapInPandas(cut, arrays).groupBy("part").applyInPandas(lambda x: _compare(x, parts), PLACES)
+    compared = rows.mapInPandas(cut, arrays).groupBy("part").applyInPandas(lambda x: _compare(x, parts, together), PLACES)
     found = materialize(compared.groupBy("part").applyInPandas(_by_document, "key long, spans binary, open binary"))
     unsettled = _keyed(long_enough, text, key).join(found.where(F.octet_length("open") > 0).select("key", "open"), "key")
     opened = unsettled.select("key", "text", "open").mapInPandas(extract, "part long, size binary, key binary, at binary, anchor binary, text binary")
-    more = opened.groupBy("part").applyInPandas(lambda x: _compare_open(x, parts), PLACES)
-    more = materialize(more.groupBy("part").applyInPandas(_by_document, "key long, spans binary, open binary"))
+    more = opened.groupBy("part").applyInPandas(lambda x: _compare_open(x, parts), f"{PLACES}, string binary")
+    more = materialize(more.groupBy("part").applyInPandas(lambda x: _settle(x, parts), "key long, spans binary, open binary"))
     both = found.select("key", "spans").unionByName(more.select("key", "spans")).where(F.octet_length("spans") > 0)
     return both.groupBy("key").agg(F.array_join(F.collect_list(F.hex("spans")), "").alias("spans")).select(F.col("key").alias(key), F.unhex("spans").alias("spans"))
 

@@ -5,6 +5,8 @@ from __future__ import annotations
 import hashlib
 import random
 
+import numpy as np
+import pandas as pd
 import pytest
 
 from marketlens.llm import repeats
@@ -69,6 +71,29 @@ def test_removed_bytes(spark):
     assert digests(spark, rows) == brute_force(rows)
 
 
+@pytest.mark.parametrize("together", [1, 7])
+def test_contexts_of_frequent_anchors_are_compared_in_groups(spark, monkeypatch, together):
+    monkeypatch.setattr(repeats, "TOGETHER", together)
+    rows = invented(4, 150)
+    assert digests(spark, rows) == brute_force(rows)
+
+
+def test_no_group_has_more_than_its_share_of_open_contexts():
+    n = 40
+    packed = {"anchor": np.full(n, 5, np.uint32), "whole": np.arange(n, dtype=np.uint64).view("V8").astype("V6"), "key": np.arange(n)}
+    packed |= {"at": np.zeros(n, np.uint32), "size": np.full(n, 60, np.uint8)}
+    out = repeats._compare(pd.DataFrame({c: [v.tobytes()] for c, v in packed.items()}), 3, 7)
+    groups = np.frombuffer(b"".join(out["open"]), np.int32)
+    assert len(groups) == n and groups.min() == 2 and np.bincount(groups).max() == 7
+
+
+def test_spans_of_very_many_documents_stay_apart():
+    key = np.arange((1 << 23) + 2)
+    start = np.full(len(key), 7)
+    joined = repeats._joined(key, start, start + 50)
+    assert all(np.array_equal(a, b) for a, b in zip(joined, (key, start, start + 50)))
+
+
 def test_long_texts_with_many_small_differences(spark):
     rng = random.Random(6)
     one = "".join(rng.choice("abcdefgh ") for _ in range(1_300_000))
