@@ -27,8 +27,9 @@ from pyspark.sql import DataFrame
 # How byte-level tokenizers split a text before any merge.
 PIECES = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
-# Encoded pieces remembered by each Python worker, and pieces handled at a time.
+# Encoded pieces remembered by each Python worker, their longest, and pieces handled at a time.
 REMEMBERED = 400_000
+SHORT = 32
 BLOCK = 1 << 16
 
 
@@ -139,18 +140,21 @@ class PrefixEncoder:
             end -= len(last[end])
         return ",".join(reversed(ids))
 
-    def encode(self, text: str) -> Iterator[str]:
-        """Comma-joined ids of consecutive blocks of ``text``; none for an empty text."""
-        parts = self.split_special.split(text) if self.split_special else [text]
+    def encode(self, text: str, special: bool = True) -> Iterator[str]:
+        """Comma-joined ids of consecutive blocks of ``text``; none for an empty text.
+
+        Without ``special``, strings of special tokens in the text are ordinary text.
+        """
+        parts = self.split_special.split(text) if special and self.split_special else [text]
         seen = self.seen
         for part in parts:
-            if part in self.special:
+            if special and part in self.special:
                 yield self.special[part]
                 continue
             found = (m.group() for m in self.pieces.finditer(part)) if len(part) > 16 * BLOCK else None
             block = list(islice(found, BLOCK)) if found else self.pieces.findall(part)
             while block:
-                for piece in [p for p in {*block} if p not in seen]:
+                for piece in [p for p in {*block} if len(p) <= SHORT and p not in seen]:
                     if len(seen) >= REMEMBERED:
                         seen.clear()
                         break

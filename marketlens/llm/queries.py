@@ -5,7 +5,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.llm import bpe, licenses, near_duplicates, neighbours, packing, personal, quality, repeats, rules, shards
+from marketlens.llm import (
+    bpe,
+    licenses,
+    manifest,
+    near_duplicates,
+    neighbours,
+    packing,
+    personal,
+    quality,
+    repeats,
+    rules,
+    shards,
+    windows,
+)
 
 
 def _documents(spark: SparkSession, root: str) -> DataFrame:
@@ -61,3 +74,14 @@ def personal_data(spark: SparkSession, root: str) -> DataFrame:
 def token_encoding(spark: SparkSession, root: str) -> DataFrame:
     """Token counts and hashes of ids and decoded text of every document."""
     return bpe.encode_documents(_documents(spark, root))
+
+
+def ordered_packing(spark: SparkSession, root: str) -> DataFrame:
+    """The sequence and place of every piece of every document's tokens, in the documents' order."""
+    return windows.pack_in_order(_documents(spark, root))
+
+
+def dataset_manifest(spark: SparkSession, root: str) -> DataFrame:
+    """Every document checked against the manifest of all, a fifth of them changed."""
+    docs = _documents(spark, root)
+    return manifest.verify(docs, F.crc32(docs["doc_id"].cast("string").cast("binary")) % 5 == 0)
