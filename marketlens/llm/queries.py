@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.llm import (
+    alignment,
     bpe,
     licenses,
     manifest,
@@ -85,3 +86,8 @@ def dataset_manifest(spark: SparkSession, root: str) -> DataFrame:
     """Every document checked against the manifest of all, a fifth of them changed."""
     docs = _documents(spark, root)
     return manifest.verify(docs, F.crc32(docs["doc_id"].cast("string").cast("binary")) % 5 == 0)
+
+
+def tokenizer_alignment(spark: SparkSession, root: str) -> DataFrame:
+    """How a byte-level and a piece tokenizer cut every document."""
+    return alignment.align(_documents(spark, root))
