@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.functions.dates import utc_day
-from marketlens.plans import buyers, game, items, loads, market, outliers, quality, reports, revenue
+from marketlens.plans import association, buyers, game, items, loads, market, outliers, quality, reports, revenue, survival
 from marketlens.plans import property as prop
 from marketlens.session import output_dir
 from marketlens.sources.store import VersionedTable, content_key
@@ -85,6 +85,10 @@ def purchase_frequency(spark: SparkSession, root: str) -> DataFrame:
     return _written(spark, root, "purchase_frequency", game.purchase_frequency(purchases, players), F.col("frequency_category").asc_nulls_last())
 
 
+def payer_characteristic_tests(spark: SparkSession, root: str) -> DataFrame:
+    return association.payer_characteristic_tests(*_t(spark, root, "players", "races"))
+
+
 # Property market ---------------------------------------------------------------------------
 
 
@@ -326,6 +330,14 @@ def flat_percentile_limits(spark: SparkSession, root: str) -> DataFrame:
     return outliers.flat_percentile_limits(*_t(spark, root, "flats"))
 
 
+def purchase_price_outliers(spark: SparkSession, root: str) -> DataFrame:
+    return outliers.purchase_price_outliers(*_t(spark, root, "purchases"))
+
+
+def time_on_market_survival(spark: SparkSession, root: str) -> DataFrame:
+    return survival.time_on_market_survival(*_t(spark, root, *_STAR))
+
+
 def flat_outlier_flags(spark: SparkSession, root: str) -> DataFrame:
     return outliers.flat_outlier_flags(*_t(spark, root, "flats"))
 

@@ -1,11 +1,12 @@
-"""Percentile limits of the trimmed flat columns, per-flat outlier flags and iterated trimming."""
+"""Outliers: percentile limits and flags of flats, iterated trimming, and purchases far over their item's usual price."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketlens.operators.percentiles import column_percentiles
+from marketlens.operators.joins import attach_values
+from marketlens.operators.percentiles import column_percentiles, discrete_percentiles
 from marketlens.operators.trim import TRIM_COLUMNS, outlier_flags, trim_outliers
 from marketlens.session import materialize
 
@@ -96,3 +97,32 @@ SELECT f.id, f.total_area >= l.area_hi AS area_high, f.rooms >= l.rooms_hi AS ro
                 AND f.ceiling_height < l.ceiling_hi AND f.ceiling_height > l.ceiling_lo, false) AS kept_at_1_99
 FROM flats f, lim l
 """
+
+
+def purchase_price_outliers(purchases: DataFrame, factor: float = 100) -> DataFrame:
+    """Purchases charged at least ``factor`` times their item's usual price, for review.
+
+    The usual price is the discrete median of the item's positive amounts, a repeated delivery
+    counted once and outliers included.  The medians come to the purchases, not the other way
+    round, so a tenth of all rows for one item is no burden; only the few rows found are then
+    freed of repeated deliveries.
+    """
+    charged = purchases.where(F.col("item_code").isNotNull() & (F.col("amount") > 0)).select("transaction_id", "id", "item_code", "amount")
+    once = charged.dropDuplicates(["transaction_id"])
+    usual = discrete_percentiles(once, "amount", {"usual_price": 0.5}, by=["item_code"]).select("item_code", "usual_price")
+    return (
+        attach_values(charged, usual, "item_code")
+        .where(F.col("amount") >= factor * F.col("usual_price"))
+        .dropDuplicates(["transaction_id"])
+        .select("transaction_id", "id", "item_code", "amount", "usual_price", (F.col("amount") / F.col("usual_price")).alias("price_ratio"))
+    )
+
+
+PURCHASE_PRICE_OUTLIERS_SQL = """
+WITH charged AS (
+  SELECT DISTINCT ON (transaction_id) transaction_id, id, item_code, amount
+  FROM purchases WHERE item_code IS NOT NULL AND amount > 0
+), usual AS (SELECT item_code, quantile_disc(amount, 0.5) AS usual_price FROM charged GROUP BY item_code)
+SELECT transaction_id, id, item_code, amount, usual_price, amount / usual_price AS price_ratio
+FROM charged JOIN usual USING (item_code) WHERE amount >= 100 * usual_price
+"""
