@@ -32,8 +32,8 @@ def purchases(spark):
 def test_payers_against_others(players, purchases):
     # player 1 pays: 3 purchases, 60 in all; player 2 has one purchase without an amount
     for analysis in (game.payer_activity, game.payer_activity_distinct):
-        rows = sorted(tuple(r)[1:] for r in analysis(players, purchases).collect())
-        assert rows == [(1, 0.0, 0.0), (1, 3.0, 60.0)]
+        rows = sorted(tuple(r) for r in analysis(players, purchases).collect())
+        assert rows == [("Неплатящий", 1, 0.0, 0.0), ("Платящий", 1, 3.0, 60.0)]
 
 
 def test_items_most_sold_first(spark, purchases):
@@ -70,6 +70,24 @@ def test_time_on_market_buckets(market_tables, analysis):
         assert 2 in values and any(math.isclose(v, 25.0) or math.isclose(v, 0.25) for v in values)
 
 
+def test_duration_segments_by_region_and_period(spark):
+    """Labels, shares, each mean and the order of the rows."""
+    flats = [(1, 7, 1, 40.0, 1, 2.5), (2, 7, 1, 60.0, 3, None), (3, 7, 1, 50.0, 2, 3.0), (4, 2, 1, 80.0, 4, 2.7), (5, 2, 1, 100.0, 5, 2.9)]
+    listings = [(1, 5.0, 4e6), (2, 30.0, 3e6), (3, 200.0, 5e6), (4, 91.0, 4e6), (5, 31.0, 2e6)]
+    got = prop.listing_duration_segments(
+        spark.createDataFrame(flats, "id long, city_id int, type_id int, total_area double, rooms int, ceiling_height double"),
+        spark.createDataFrame(listings, "id long, days_exposition double, last_price double"),
+        spark.createDataFrame([(7, "Санкт-Петербург"), (2, "Выборг")], "city_id int, city string"),
+        spark.createDataFrame([(1, "город")], "type_id int, type string"),
+    )
+    assert [tuple(r) for r in got.collect()] == [
+        ("Ленинградская область", "Квартал", 1, 20.0, 20_000.0, 100.0, 5.0, 2.9),
+        ("Ленинградская область", "Пол года", 1, 20.0, 50_000.0, 80.0, 4.0, 2.7),
+        ("Санкт-Петербург", "Более полугода", 1, 20.0, 100_000.0, 50.0, 2.0, 3.0),
+        ("Санкт-Петербург", "Месяц", 2, 40.0, 75_000.0, 50.0, 2.0, 2.5),
+    ]
+
+
 def test_times_and_days_end_with_the_text(spark):
     rows = spark.createDataFrame([("10:00:00", "2024-02-29"), ("10:00:00\n", "2024-02-29\n")], "t string, d string")
     assert [tuple(r) for r in rows.select(valid_time("t"), parse_day("d").isNotNull()).collect()] == [(True, True), (False, False)]
