@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.functions.dates import utc_day
+from marketlens.models import payers, prices, recommendations, sale_time, segments
 from marketlens.plans import association, buyers, game, items, loads, market, outliers, quality, reports, revenue, survival
 from marketlens.plans import property as prop
 from marketlens.session import output_dir
@@ -346,6 +347,33 @@ def iterative_outlier_trim(spark: SparkSession, root: str) -> DataFrame:
     return outliers.iterative_outlier_trim(*_t(spark, root, "flats"))
 
 
+# Models ----------------------------------------------------------------------------------------
+
+
+def payer_propensity_model(spark: SparkSession, root: str) -> DataFrame:
+    return payers.payer_propensity_model(*_t(spark, root, "players", "purchases"))
+
+
+def payer_propensity_calibration(spark: SparkSession, root: str) -> DataFrame:
+    return payers.payer_propensity_calibration(payer_propensity_model(spark, root))
+
+
+def item_recommendations(spark: SparkSession, root: str) -> DataFrame:
+    return recommendations.item_recommendations(*_t(spark, root, "purchases", "item_catalog"))
+
+
+def flat_price_model(spark: SparkSession, root: str) -> DataFrame:
+    return prices.flat_price_model(*_t(spark, root, "flats", "listings", "localities"))
+
+
+def listing_sale_time_model(spark: SparkSession, root: str) -> DataFrame:
+    return sale_time.listing_sale_time_model(*_t(spark, root, "flats", "listings", "localities"))
+
+
+def flat_kmeans_segments(spark: SparkSession, root: str) -> DataFrame:
+    return segments.flat_kmeans_segments(*_t(spark, root, "flats", "listings"))
+
+
 # Loads, report runs and streams ----------------------------------------------------------------
 #
 # These jobs write tables.  They go under output_dir(spark, ...), in a folder per
