@@ -165,7 +165,8 @@ def verify(
         digest(*values.values()).alias("node"),
         F.when(changed, digest(*(values | {text: lower}).values())).alias("other"),
     )
-    blocks = _blocks(_numbered(leaves, ["key", "node"]), "key", "other")
+    # Stored before they are dealt by range, so that the texts are read once.
+    blocks = _blocks(_numbered(materialize(leaves), ["key", "node"]), "key", "other")
     largest = blocks.agg(F.max("total")).first()[0] or 0
     within = materialize(_ways(blocks, -(-largest // BLOCK)))
 

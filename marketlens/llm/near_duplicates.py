@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.llm.components import connected_components
+from marketlens.llm.words import WordCache
 from marketlens.session import materialize
 
 WORDS = 5
@@ -31,26 +32,15 @@ SIMILAR = 75  # per cent of the union that two sets must share
 COLLECTIONS, HASHES = 20, 3
 # Texts compared with each other, or with one first text, in a task; about.
 BLOCK = 2000
-PARTNERS = 20_000
+PARTNERS = 500
 
-REMEMBERED = 300_000
 _ODD, _FINE = (
     np.random.default_rng(n).integers(0, 1 << 63, n, dtype=np.uint64) * np.uint64(2) + np.uint64(1) for n in (COLLECTIONS * HASHES, 2048)
 )
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
-class _Words(dict):
-    """Hashes of words, remembered."""
-
-    def __missing__(self, word: bytes) -> int:
-        if len(self) >= REMEMBERED:
-            self.clear()
-        self[word] = value = xxhash.xxh3_64_intdigest(word)
-        return value
-
-
-_words = _Words()
+_words = WordCache(xxhash.xxh3_64_intdigest)
 
 
 def _mixed(x: np.ndarray) -> np.ndarray:
@@ -168,11 +158,11 @@ def _left_over_pairs(tables: DataFrame, sketches: DataFrame) -> DataFrame:
 def _confirmed(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     """The pairs ``a``, ``b`` whose full sets are similar; ``texts`` has ``id`` and ``text``.
 
-    The text of each first document meets those of its partners in blocks; rows stream through
-    a task in order, and only one set is held at a time.
+    The text of each first document meets those of its partners, in blocks if it has many; rows
+    stream through a task in order, and only one set is held at a time.
     """
-    blocks = max(1, -(-pairs.count() // PARTNERS))
-    block = pairs.withColumn("block", F.pmod(F.xxhash64("b"), F.lit(blocks)))
+    blocks = pairs.groupBy("a").agg(F.ceil(F.count("*") / PARTNERS).alias("blocks"))
+    block = pairs.join(blocks, "a").withColumn("block", F.pmod(F.xxhash64("b"), F.col("blocks"))).drop("blocks")
     roles = block.select(F.col("b").alias("id"), "a", "block").unionByName(block.select(F.col("a").alias("id"), "a", "block").distinct())
     rows = roles.join(texts, "id").select("a", "block", (F.col("id") != F.col("a")).alias("partner"), "id", "text")
 
@@ -223,10 +213,12 @@ def near_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_id") ->
 
     def describe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            yield pd.DataFrame({"id": batch["id"], **_describe(batch["text"])})
+            yield pd.DataFrame({"id": batch["id"], "known": batch["known"], **_describe(batch["text"])})
 
-    schema = "id long, n long, f1 long, f2 long, bands array<long>"
-    sets = materialize(rows.mapInPandas(describe, schema))
+    # pandas would round large keys next to a null one
+    keyed = rows.select(F.coalesce("id", F.lit(0)).alias("id"), F.col("id").isNotNull().alias("known"), "text")
+    described = keyed.mapInPandas(describe, "id long, known boolean, n long, f1 long, f2 long, bands array<long>")
+    sets = materialize(described.select(F.when(F.col("known"), F.col("id")).alias("id"), "n", "f1", "f2", "bands"))
 
     # equal sets: the smallest key stands for all
     named = sets.where("n > 0 and id is not null")

@@ -174,7 +174,7 @@ def nearest(
     draw = F.pmod(F.xxhash64("id", F.lit(3)), F.lit(1_000_000)) < int(min(1.0, SAMPLE / max(total, 1)) * 1_000_000)
     sample = rows.where(draw).select("id", "v").toPandas().sort_values("id") if total else pd.DataFrame({"v": []})
     x = _unit(np.array([*map(np.asarray, sample["v"])], float)) if len(sample) else np.ones((1, size))
-    parts = int(min(MOST_PARTS, np.sqrt(total) / 2, len(x) / 40)) if total >= 2000 else 1
+    parts = int(min(MOST_PARTS, np.sqrt(total) / 2, len(x) / 40))
     learned = learn_router(x, max(parts, 1), recall)
     router = spark.sparkContext.broadcast(learned)
 

@@ -94,7 +94,8 @@ def pack(
     value = F.coalesce(docs[text], F.lit(""))
     same = cluster if cluster is not None else F.when(value != "", F.xxhash64(F.lower(value)))
     chars = F.length(value)
-    columns = [docs[key].alias("key"), chars.alias("chars"), docs[source].cast("string").alias("source"), same.alias("cluster")]
+    # the key as text, because pandas would round large ones next to a null one
+    columns = [docs[key].cast("string").alias("key"), chars.alias("chars"), docs[source].cast("string").alias("source"), same.alias("cluster")]
     rows = docs.select(*columns, *([value.alias("text")] if with_text else []))
     total, length = docs.agg(F.count("*"), F.coalesce(F.sum(chars), F.lit(0))).first()
     groups = max(1, -(-total // GROUP_ROWS), -(-length // GROUP_CHARS))
@@ -117,6 +118,6 @@ def pack(
             out["text"] = [texts[r][s : s + capacity] for r, s in zip(row, piece * capacity)]
         return out.sort_values(["bin_id", "slot"])
 
-    kind = docs.schema[key].dataType.simpleString()
-    schema = f"bin_id long, slot int, key {kind}, piece int, start long, n_chars long" + (", text string" if with_text else "")
-    return dealt.groupBy("part").applyInPandas(run, schema).withColumnRenamed("key", key)
+    schema = "bin_id long, slot int, key string, piece int, start long, n_chars long" + (", text string" if with_text else "")
+    packed = dealt.groupBy("part").applyInPandas(run, schema)
+    return packed.withColumn("key", F.col("key").cast(docs.schema[key].dataType)).withColumnRenamed("key", key)

@@ -14,7 +14,7 @@ from uuid import uuid4
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketlens.llm.columns import bound
+from marketlens.llm.columns import bound, pieces, running
 from marketlens.session import checkpoint_dir
 
 # In the order in which spans are listed.  A search starts where the last match ended or a
@@ -70,18 +70,14 @@ def _valid(kind: str, value: Column) -> Column:
 def _places(text: Column, pattern: Column, kind: int) -> Column:
     """All matches with their places, from what lies between them."""
 
-    def lengths(parts: Column, count: Column) -> Column:
-        return F.aggregate(F.slice(parts, 1, count), F.lit(0), lambda total, part: total + F.length(part))
-
     def spans(gaps: Column, found: Column) -> Column:
-        def span(value: Column, i: Column) -> Column:
-            start = lengths(gaps, i + 1) + lengths(found, i)
-            return bound(
-                start,
-                lambda s: F.struct(F.lit(kind).alias("kind"), s.alias("start"), (s + F.length(value)).alias("end"), value.alias("value")),
-            )
-
-        return F.transform(found, span)
+        lengths = F.zip_with(F.slice(gaps, F.lit(1), F.size(found)), found, lambda gap, value: F.length(gap) + F.length(value))
+        ends = bound(lengths, lambda n: F.zip_with(running(n, F.lit(0), lambda a, b: a + b), n, lambda before, own: before + own))
+        return F.zip_with(
+            ends,
+            found,
+            lambda end, value: F.struct(F.lit(kind).alias("kind"), (end - F.length(value)).alias("start"), end.alias("end"), value.alias("value")),
+        )
 
     return bound(F.regexp_extract_all(text, pattern, F.lit(0)), lambda found: F.when(F.size(found) > 0, bound(F.split(text, pattern, -1), lambda gaps: spans(gaps, found))))
 
@@ -105,15 +101,22 @@ def _joined(spans: Column) -> Column:
 
 def _replaced(text: Column, spans: Column, names: Column) -> Column:
     """``text`` with each span replaced by the name of its kind; of overlapping spans, the first and longest is named."""
-    ordered = F.array_sort(F.transform(spans, lambda s: F.struct(s["start"].alias("start"), (-s["end"]).alias("before"), s["kind"].alias("kind"))))
-    start = F.struct(F.lit("").alias("out"), F.lit(0).alias("at"))
 
-    def put(state: Column, s: Column) -> Column:
-        gap = F.substring(text, state["at"] + 1, F.greatest(s["start"] - state["at"], F.lit(0)))
-        name = F.when(s["start"] >= state["at"], F.get(names, s["kind"])).otherwise(F.lit(""))
-        return F.struct(F.concat(state["out"], gap, name).alias("out"), F.greatest(state["at"], -s["before"]).alias("at"))
+    def put(o: Column, reach: Column, last: Column) -> Column:
+        # what lies before a span begins where the spans before it end
+        names_of = F.zip_with(o, reach, lambda s, at: F.when(s["start"] >= at, F.get(names, s["kind"])).otherwise(F.lit("")))
+        gaps = pieces(text, F.concat(reach, F.array(last)), F.concat(o["start"], F.array(F.length(text))))
+        return F.array_join(F.zip_with(gaps, names_of, lambda gap, name: F.concat(gap, F.coalesce(name, F.lit("")))), "")
+
+    def sort(found: Column) -> Column:
+        return F.array_sort(F.transform(found, lambda s: F.struct(s["start"].alias("start"), (-s["end"]).alias("before"), s["kind"].alias("kind"))))
 
-    return F.aggregate(ordered, start, put, lambda x: F.concat(x["out"], F.substring(text, x["at"] + 1, F.length(text))))
+    def replace(o: Column) -> Column:
+        ends = F.transform(o, lambda s: -s["before"])
+        reach = bound(ends, lambda e: running(e, F.lit(0), lambda a, b: F.greatest(a, b)))
+        return F.when(F.size(o) > 0, bound(reach, lambda r: put(o, r, F.array_max(F.transform(o, lambda s: -s["before"]))))).otherwise(text)
+
+    return bound(sort(spans), replace)
 
 
 def _words(text: Column) -> Column:
@@ -128,23 +131,28 @@ def disclosing_terms(docs: DataFrame, found: DataFrame, text: str = "text") -> D
     stand anywhere in the text outside the entities.  Copies of a text count once as evidence.
     Document frequencies cover all of ``docs``.
     """
-    total = docs.count()
+    total = F.lit(float(max(docs.count(), 1)))
     texts = F.count_distinct("row.hash") >= TEXTS
     entities = found.select("row", F.explode(F.array_distinct("spans.value")).alias("value"))
     of_entity = entities.groupBy("value").agg(F.count_distinct("row").alias("with_entity"), texts.alias("enough")).where("enough").drop("enough")
+    of_term = docs.select(F.explode(_words(docs[text])).alias("term")).groupBy("term").agg(F.count("*").alias("with_term"))
     blanks = F.array(*[F.lit(" ") for _ in KINDS])
     others = found.select("row", F.explode(_words(_replaced(F.col("text"), F.col("spans"), blanks))).alias("term")).where(F.col("term") != "")
+    # A term is together with an entity in no more documents than have the entity, so one that is too
+    # frequent even then cannot disclose it; that leaves few terms to each entity of a document.
+    most = F.pow("with_entity", F.lit(DISCLOSURE)) * F.pow(total, F.lit(1 - DISCLOSURE)) * 1.000001
+    rare = others.join(of_term.where(F.col("with_term") >= TEXTS), "term")
     pairs = (
         entities.join(of_entity, "value")
-        .join(others, "row")
+        .join(rare, "row")
+        .where(F.col("with_term") <= most)
         .groupBy("value", "term")
-        .agg(F.first("with_entity").alias("with_entity"), F.count_distinct("row").alias("together"), texts.alias("enough"))
+        .agg(F.first("with_entity").alias("with_entity"), F.first("with_term").alias("with_term"), F.count_distinct("row").alias("together"), texts.alias("enough"))
         .where("enough")
     )
-    of_term = docs.select(F.explode(_words(docs[text])).alias("term")).groupBy("term").agg(F.count("*").alias("with_term"))
-    information = F.log2(F.lit(float(max(total, 1))) / F.col("with_entity"))
-    mutual = F.log2(F.col("together") * F.lit(float(max(total, 1))) / (F.col("with_entity") * F.col("with_term")))
-    return pairs.join(of_term, "term").where(mutual >= DISCLOSURE * information).select("value", "term")
+    information = F.log2(total / F.col("with_entity"))
+    mutual = F.log2(F.col("together") * total / (F.col("with_entity") * F.col("with_term")))
+    return pairs.where(mutual >= DISCLOSURE * information).select("value", "term")
 
 
 def _with_row(docs: DataFrame, text: str, key: str) -> DataFrame:
@@ -210,6 +218,6 @@ def redact(docs: DataFrame, text: str = "text", key: str = "doc_id") -> DataFram
     terms = _with_terms(docs, text, key)
     row = F.struct(docs[key].alias("key"), F.xxhash64(docs[text]).alias("hash"))
     joined = docs.join(terms, row.eqNullSafe(terms["_row"]), "left")
-    spans = F.concat(_entities(docs[text]), _term_spans(docs[text], F.col("_terms")))
+    spans = F.concat(_entities(docs[text]), _term_spans(docs[text], terms["_terms"]))
     clean = F.when(docs[text].isNotNull(), bound(spans, lambda s: F.when(F.size(s) > 0, _replaced(docs[text], s, names)).otherwise(docs[text])))
     return joined.select(*[clean.alias(c) if c == text else docs[c] for c in docs.columns])

@@ -21,6 +21,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from marketlens.llm.words import WordCache
+
 # Indicators are hashed to so many numbers.
 BITS = 18
 # At most about so many labelled rows are used to fit, whatever the data.
@@ -28,24 +30,18 @@ SAMPLE = 6000
 # A document passes from this score on.
 PASS = 0.7
 
-REMEMBERED = 300_000
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
-class _Words(dict):
-    """Hash of a word (upper 32 bits) and of its shape (lower 32 bits), remembered."""
-
-    def __missing__(self, word: bytes) -> int:
-        if len(self) >= REMEMBERED:
-            self.clear()
-        shape = word
-        for kind, letter in ((rb"[\x80-\xff]+", b"a"), (rb"[a-z]+", b"a"), (rb"[A-Z]+", b"A"), (rb"[0-9]+", b"0"), (rb"(.)\1+", rb"\1")):
-            shape = re.sub(kind, letter, shape)
-        self[word] = value = crc32(word) << 32 | crc32(shape[:8])
-        return value
+def _hashes(word: bytes) -> int:
+    """Hash of a word (upper 32 bits) and of its shape (lower 32 bits)."""
+    shape = word
+    for kind, letter in ((rb"[\x80-\xff]+", b"a"), (rb"[a-z]+", b"a"), (rb"[A-Z]+", b"A"), (rb"[0-9]+", b"0"), (rb"(.)\1+", rb"\1")):
+        shape = re.sub(kind, letter, shape)
+    return crc32(word) << 32 | crc32(shape)
 
 
-_words = _Words()
+_words = WordCache(_hashes)
 
 
 def indicators(text: str | None) -> np.ndarray:
@@ -146,12 +142,12 @@ def fit(examples: DataFrame, rounds: int = 10, seed: int = 7) -> Model:
     if not 0 < good.sum() < len(good):
         zero = np.zeros(1 << BITS, np.float32)
         return Model(zero, zero, 0.0, 1.0, float(np.log((good.sum() + 1) / ((~good).sum() + 1))))
-    ratios = _log_count_ratios(texts, good)
-    # one fifth, not used for its weights, sets the line from margins to odds
+    # one fifth, used for neither ratios nor weights, sets the line from margins to odds
     held = np.arange(len(good)) % 5 == 0
     if not 0 < good[~held].sum() < (~held).sum():
         held[:] = False
     train = np.flatnonzero(~held)
+    ratios = _log_count_ratios([texts[i] for i in train], good[train])
     weights, bias = _fit_hinge([texts[i] for i in train], good[train], ratios, rounds, seed)
     model = Model(ratios.astype(np.float32), weights.astype(np.float32), bias, 1.0, 0.0)
     rest = np.flatnonzero(held) if held.any() else train
@@ -177,19 +173,19 @@ def learn(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> Model:
     return fit(docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id").select("text", "label"))
 
 
-def with_score(docs: DataFrame, model: Model, name: str = "score") -> DataFrame:
-    """``docs`` with the score of each text.  Null and empty texts get that of no evidence."""
+def score(docs: DataFrame, model: Model, text: str = "text") -> Column:
+    """The score of each text of ``docs``, from 0 to 1.  Null and empty texts get that of no evidence."""
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     @F.pandas_udf("double")
     def scores(texts: pd.Series) -> pd.Series:
         return pd.Series([shared.value.score(t) for t in texts], dtype="float64")
 
-    return docs.withColumn(name, scores(docs["text"]))
+    return scores(docs[text])
 
 
 def classify(docs: DataFrame, model: Model) -> DataFrame:
     """``doc_id``, ``held_out``, ``score`` and ``predicted`` (1 from a score of 0.7 on) of each row."""
-    scored = with_score(docs.select("doc_id", "text"), model)
+    scored = docs.select("doc_id", score(docs, model).alias("score"))
     passed = (F.col("score") >= PASS).cast("int")
     return scored.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "score", passed.alias("predicted"))

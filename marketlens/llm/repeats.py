@@ -358,7 +358,8 @@ def remove_repeats(docs: DataFrame, text: str = "text", key: str = "doc_id") ->
     """``docs`` without repeated passages; all rows and columns stay.
 
     A character of which only a part was repeated goes as well.  Null and short texts stay as they
-    are.  Keys should be unique: rows that share one lose what any of them repeats.
+    are, and so do texts without a key.  Keys should be unique: rows that share one lose what any of
+    them repeats.
     """
     spans = repeated_spans(docs, text, key).select(F.col(key).alias("_key"), F.col("spans").alias("_spans"))
 
@@ -367,7 +368,7 @@ def remove_repeats(docs: DataFrame, text: str = "text", key: str = "doc_id") ->
         return pd.Series([t if t is None or p is None else _remaining(t.encode(), p)[0].decode(errors="ignore") for t, p in zip(texts, places)], dtype=object)
 
     joined = docs.join(spans, docs[key] == spans["_key"], "left")
-    return joined.select(*[clean(docs[c], "_spans").alias(c) if c == text else docs[c] for c in docs.columns])
+    return joined.select(*[clean(docs[c], spans["_spans"]).alias(c) if c == text else docs[c] for c in docs.columns])
 
 
 def digest_repeats(docs: DataFrame, text: str = "text", key: str = "doc_id") -> DataFrame:
@@ -377,7 +378,9 @@ def digest_repeats(docs: DataFrame, text: str = "text", key: str = "doc_id") ->
     (maximal removed runs) and ``kept_sha256`` (of the remaining bytes).
     """
     spans = repeated_spans(docs, text, key).select(F.col(key).alias("_key"), F.col("spans").alias("_spans"))
-    rows = _keyed(docs, text, key).join(spans, F.col("key") == F.col("_key"), "left").select("key", "text", "_spans")
+    rows = _keyed(docs, text, key).join(spans, F.col("key") == F.col("_key"), "left")
+    # as text, because pandas would round large keys next to a null one
+    rows = rows.select(F.col("key").cast("string").alias("key"), "text", "_spans")
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -393,5 +396,5 @@ def digest_repeats(docs: DataFrame, text: str = "text", key: str = "doc_id") ->
                 }
             )
 
-    kind = docs.schema[key].dataType.simpleString()
-    return rows.mapInPandas(run, f"`{key}` {kind}, n_bytes long, n_removed long, n_spans long, kept_sha256 string")
+    found = rows.mapInPandas(run, f"`{key}` string, n_bytes long, n_removed long, n_spans long, kept_sha256 string")
+    return found.withColumn(key, F.col(f"`{key}`").cast(docs.schema[key].dataType))
