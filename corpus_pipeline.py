@@ -25,7 +25,7 @@ def _counted(docs: DataFrame) -> DataFrame:
 def keep_good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that the quality classifier rejects."""
     model = quality.learn(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
-    return quality.with_score(docs, model, "_score").where(F.col("_score") >= quality.PASS).drop("_score")
+    return docs.where(quality.score(docs, model) >= quality.PASS)
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
