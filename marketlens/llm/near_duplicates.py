@@ -116,8 +116,8 @@ def _likely_pairs(x: pd.DataFrame) -> pd.DataFrame:
     bits, bands = (np.frombuffer(b"".join(x[c]), np.uint64).reshape(len(x), -1) for c in ("bits", "bands"))
     own = (x["i"].iat[0], x["j"].iat[0])
     out = []
-    for at in range(0, len(x), 64):
-        a, b = np.nonzero((g[at : at + 64, None] != g) & (np.arange(at, min(at + 64, len(x)))[:, None] < np.arange(len(x))))
+    for at in range(0, len(x), 16):
+        a, b = np.nonzero((g[at : at + 16, None] != g) & (np.arange(at, min(at + 16, len(x)))[:, None] < np.arange(len(x))))
         a += at
         fits = np.minimum(n[a], n[b]) * 100 >= np.maximum(n[a], n[b]) * SIMILAR
         a, b = a[fits], b[fits]

@@ -32,9 +32,11 @@ from marketlens.session import materialize
 LENGTH, GRAM = 50, 24
 GRAMS = LENGTH - GRAM + 1
 
-# Bytes of text for each part, handled at a time in a task, and strings in a transform.
+# Bytes of text for each part and handled at a time in a task, open contexts handled at a time, and
+# strings in a transform.
 PART_BYTES = 8 << 20
-CHUNK = 1 << 20
+CHUNK = 1 << 18
+OPEN_CHUNK = 10_000
 SHARD = 8192
 
 # Open contexts of one anchor that are compared in one task.
@@ -50,7 +52,7 @@ def _power_tables() -> list[np.ndarray]:
     if not _powers:
         base = 0xD6E8FEB86659FD93
         for b in (base, pow(base, -1, 1 << 64)):
-            _powers.append(np.cumprod(np.r_[np.uint64(1), np.full(2 * CHUNK + 2 * LENGTH, b, np.uint64)]))
+            _powers.append(np.cumprod(np.r_[np.uint64(1), np.full(max(2 * CHUNK, 2 * OPEN_CHUNK * LENGTH), b, np.uint64)]))
     return _powers
 
 
@@ -92,7 +94,7 @@ def contexts(text: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np
 
 
 def _pieces(docs: Iterator[tuple[int, bytes]]) -> Iterator[tuple[list[int], list[int], list[bytes]]]:
-    """Documents in groups of about a megabyte: keys, offsets and bytes; long texts in overlapping pieces."""
+    """Documents in groups of about ``CHUNK`` bytes: keys, offsets and bytes; long texts in overlapping pieces."""
     keys, offsets, parts, size = [], [], [], 0
     for key, data in docs:
         for at in range(0, len(data) - LENGTH + 1, CHUNK):
@@ -321,8 +323,8 @@ def repeated_spans(docs: DataFrame, text: str = "text", key: str = "doc_id") ->
                 groups.append(pairs[:, 1] >> 8)
             if strings:
                 keys, at, groups, size = np.array(keys), np.concatenate(at), np.concatenate(groups), np.array([len(s) for s in strings])
-                for i in range(0, len(strings), CHUNK // 100):
-                    part = slice(i, i + CHUNK // 100)
+                for i in range(0, len(strings), OPEN_CHUNK):
+                    part = slice(i, i + OPEN_CHUNK)
                     ends = np.cumsum(size[part])
                     starts = np.r_[0, ends[:-1]]
                     joined = b"".join(strings[part])
