@@ -9,9 +9,13 @@ and the words of the matches are compared before a span counts.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from marketlens.llm.license_texts import TEXTS
+
 # A phrase counts wherever its words stand consecutively.
 PHRASES = (
     ("mit", "under the mit license"),
@@ -19,7 +23,7 @@ PHRASES = (
     ("cc-by-nc", "cc by nc"),
 )
 
-# A notice counts where most of it is found, nearly in one piece.
+# A notice, like the whole texts of ``license_texts``, counts where most of it is found, nearly in one piece.
 NOTICES = (
     ("apache-2", "licensed under the apache license version 2 0"),
     (
@@ -34,7 +38,9 @@ NOTICES = (
     ("cc-by-sa", "licensed under a creative commons attribution sharealike 4 0 international license"),
     ("cc-by-sa", "licensed under cc by sa 4 0"),
     ("gpl-2", "licensed under the gnu general public license version 2"),
+    ("gpl-2", "free software foundation either version 2 of the license"),
     ("gpl-3", "licensed under the gnu general public license version 3"),
+    ("gpl-3", "free software foundation either version 3 of the license"),
     ("mit", "released under the mit license"),
     ("mit", "permission is hereby granted free of charge to any person obtaining a copy of this software"),
     ("mpl-2", "subject to the terms of the mozilla public license v 2 0"),
@@ -43,8 +49,9 @@ NOTICES = (
 K = 3
 # Diagonals that differ by up to so many words belong to one span.
 SHIFT = 2
-# Share of a notice's words that must be found.
+# Share of the words that must be found of a notice, and of a whole text, which people edit more.
 SHARE = 0.9
+TEXT_SHARE, TEXT_WORDS = 0.8, 60
 
 # Between words: all of ASCII but letters and digits.
 BETWEEN = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
@@ -56,10 +63,10 @@ def _words(text: Column) -> Column:
 
 
 def _templates(spark: SparkSession) -> DataFrame:
-    """One row for each three-word run of each template; a few hundred rows, whatever the data."""
+    """One row for each three-word run of each template; about a thousand rows, whatever the data."""
     rows = []
-    for number, (label, phrase) in enumerate(PHRASES + NOTICES):
-        words = phrase.split()
+    for number, (label, phrase) in enumerate(PHRASES + NOTICES + TEXTS):
+        words = re.sub(BETWEEN, " ", phrase.lower()).split()
         for at in range(len(words) - K + 1):
             rows.append((number, label, number < len(PHRASES), len(words), at, words[at : at + K]))
     made = spark.createDataFrame(rows, "template int, label string, exact boolean, length int, at int, run array<string>")
@@ -98,7 +105,7 @@ def license_spans(docs: DataFrame, text: str = "text", key: str = "doc_id") -> D
         .groupBy(*template, "_span")
         .agg(F.min("start").alias("start"), F.array_distinct(F.flatten(F.collect_list("found"))).alias("found"))
         .withColumn("share", F.size(places) / F.col("length"))
-        .where(F.col("share") >= F.when(F.col("exact"), 1.0).otherwise(SHARE))
+        .where(F.col("share") >= F.when(F.col("exact"), 1.0).when(F.col("length") >= TEXT_WORDS, TEXT_SHARE).otherwise(SHARE))
         .select(key, "text_hash", "template", "label", "exact", "start", "share")
     )
 

@@ -11,6 +11,7 @@ from collections import Counter
 import pytest
 
 from marketlens.llm import licenses, personal, rules, shards
+from marketlens.llm.license_texts import TEXTS
 
 # Invented rows: prose, odd characters, repeats, made-up addresses and numbers.
 PIECES = [
@@ -98,6 +99,19 @@ def test_a_notice_with_an_added_word_is_found(spark):
     assert (got[1]["labels"], got[1]["n_base"], got[2]["labels"]) == ("gpl-3", 0, "")
 
 
+def test_whole_license_texts_are_found_with_some_words_changed(spark):
+    rows = []
+    for number, (label, text) in enumerate(TEXTS):
+        words = text.split()
+        changed = [w for i, w in enumerate(words) if i % 40 != 5]  # a few words missing
+        changed[3] = changed[len(words) // 2] = "changed"
+        rows += [(10 * number, label, "Copyright 2020 A. Holder\n" + text), (10 * number + 1, label, " ".join(changed)), (10 * number + 2, "", " ".join(words[::2]))]
+    rows.append((99, "gpl-3", "under the terms of the GNU GPL as published by the Free Software Foundation, either version 3 of the License, or later"))
+    docs = spark.createDataFrame(rows, "doc_id long, label string, text string")
+    got = result(licenses.scan_licenses(docs.drop("label")))
+    assert {i: got[i]["labels"] for i, _, _ in rows} == {i: label for i, label, _ in rows}
+
+
 def check_shards(rows, out, n):
     assert sorted((r["doc_id"], r["size"], r["text_crc32"]) for r in out) == sorted(
         (i, len((t or "").encode()) + 16, zlib.crc32((t or "").encode())) for i, t in rows
