@@ -32,10 +32,11 @@ from marketlens.session import materialize
 LENGTH, GRAM = 50, 24
 GRAMS = LENGTH - GRAM + 1
 
-# Bytes of text for each part and handled at a time in a task, open contexts handled at a time, and
-# strings in a transform.
+# Bytes of text for each part and handled at a time in a task, chunks of text whose contexts are
+# dealt out together, open contexts handled at a time, and strings in a transform.
 PART_BYTES = 8 << 20
 CHUNK = 1 << 18
+TOGETHER_CHUNKS = 16
 OPEN_CHUNK = 10_000
 SHARD = 8192
 
@@ -295,6 +296,13 @@ def repeated_spans(docs: DataFrame, text: str = "text", key: str = "doc_id") ->
     total = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     parts, together = max(8, int(total) // PART_BYTES), TOGETHER
 
+    def dealt(found: list[tuple[np.ndarray, ...]]) -> pd.DataFrame:
+        anchor, whole, key, at, size = map(np.concatenate, zip(*found))
+        # The part tells most of an anchor's hash, and whole contexts are compared within one
+        # anchor only, so fewer bits do; different anchors taken for one merely stay open.
+        short = {"anchor": (anchor // np.uint64(parts)).astype(np.uint32), "whole": whole.view("V8").astype("V6")}
+        return _rows((anchor % np.uint64(parts)).astype(np.int64), {**short, "key": key, "at": at, "size": size})
+
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             found: list[tuple[np.ndarray, ...]] = []
@@ -303,13 +311,13 @@ def repeated_spans(docs: DataFrame, text: str = "text", key: str = "doc_id") ->
                 starts = np.r_[0, ends[:-1]]
                 anchor, whole, first, size, _ = contexts(np.frombuffer(b"".join(pieces), np.uint8), starts, ends)
                 piece = np.searchsorted(starts, first, side="right") - 1
-                found.append((anchor, whole, np.array(keys, np.int64)[piece], first - starts[piece] + np.array(offsets)[piece], size.astype(np.uint8)))
+                at = first - starts[piece] + np.array(offsets)[piece]
+                found.append((anchor, whole, np.array(keys, np.int64)[piece], at.astype(np.uint32), size.astype(np.uint8)))
+                if len(found) == TOGETHER_CHUNKS:
+                    yield dealt(found)
+                    found = []
             if found:
-                anchor, whole, key, at, size = map(np.concatenate, zip(*found))
-                # The part tells most of an anchor's hash, and whole contexts are compared within one
-                # anchor only, so fewer bits do; different anchors taken for one merely stay open.
-                short = {"anchor": (anchor // np.uint64(parts)).astype(np.uint32), "whole": whole.view("V8").astype("V6")}
-                yield _rows((anchor % np.uint64(parts)).astype(np.int64), {**short, "key": key, "at": at.astype(np.uint32), "size": size})
+                yield dealt(found)
 
     def extract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
