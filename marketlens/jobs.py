@@ -9,6 +9,7 @@ DataFrame.  The thirteen core analyses also write theirs as a table.
 from __future__ import annotations
 
 import hashlib
+from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,10 +33,14 @@ def _out(spark: SparkSession, job: str, root: str) -> str:
 
 
 def _written(spark: SparkSession, root: str, name: str, result: DataFrame, *order: Column | str) -> DataFrame:
-    """Replace the table of analysis ``name`` by ``result`` and return it as written, in its order."""
-    table = VersionedTable(spark, _out(spark, name, root), result.schema)
-    table.commit(result, drop_others=True)
-    return table.read().orderBy(*order) if order else table.read()
+    """Write the result of analysis ``name`` as Parquet and return it as written, in its order.
+
+    Every run writes a folder of its own, so readers of an earlier result are never disturbed.
+    """
+    path = f"{_out(spark, name, root)}/{uuid4().hex}"
+    result.write.parquet(path)
+    written = spark.read.schema(result.schema).parquet(path)
+    return written.orderBy(*order) if order else written
 
 
 # Game monetization -------------------------------------------------------------------------
@@ -86,6 +91,10 @@ def purchase_frequency(spark: SparkSession, root: str) -> DataFrame:
     return _written(spark, root, "purchase_frequency", game.purchase_frequency(purchases, players), F.col("frequency_category").asc_nulls_last())
 
 
+def payer_share_by_server_and_race(spark: SparkSession, root: str) -> DataFrame:
+    return game.payer_share_by_server_and_race(*_t(spark, root, "players", "races"))
+
+
 def payer_characteristic_tests(spark: SparkSession, root: str) -> DataFrame:
     return association.payer_characteristic_tests(*_t(spark, root, "players", "races"))
 

@@ -1,10 +1,9 @@
 """Structured Streaming jobs over purchase deliveries and new listings.
 
 Every job reads its source as a file stream with the declared schema and keeps
-its progress in a checkpoint folder.  Repeated deliveries are exact copies,
-received at the same instant, so they are dropped by Spark's streaming
-deduplication on (transaction_id, received_at) under a one-hour watermark on
-received_at, which bounds the deduplication state.
+its progress in a checkpoint folder.  Repeated deliveries are dropped by an
+anti-join with the table of transaction ids handled so far, so rows count once
+in whatever order they arrive.
 
 Each micro-batch is then folded, in ``foreachBatch``, into a state table of
 additive partial sums keyed by the result's grouping (for example one row per

@@ -144,7 +144,8 @@ def test_core_results_are_written_and_returned_in_order(spark, sf001):
     assert ranks == sorted(ranks)
     ads = [r.total_ads for r in jobs.locality_market_summary(spark, sf001).collect()]
     assert ads == sorted(ads, reverse=True)
-    table = VersionedTable(spark, jobs._out(spark, "item_popularity", sf001), jobs.item_popularity(spark, sf001).schema)
-    assert table.read().count() == len(sales)
+    written = {f.rsplit("/", 1)[0] for f in jobs.item_popularity(spark, sf001).inputFiles()}
+    assert len(written) == 1 and spark.read.parquet(*written).count() == len(sales)
+    assert written.isdisjoint({f.rsplit("/", 1)[0] for f in jobs.item_popularity(spark, sf001).inputFiles()})
     drivers = [r.ad_count for r in jobs.time_on_market_drivers(spark, sf001).collect()]
     assert drivers == [r.ad_count for r in jobs.listing_duration_segments(spark, sf001).collect()]
