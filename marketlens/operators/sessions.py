@@ -1,57 +1,52 @@
-"""Inactivity-gap sessions per entity, split into time chunks so no entity lands in one task.
-
-A new session starts at an event whose gap to the entity's previous event
-exceeds the limit.  The previous event is found inside the (entity, chunk) of
-fixed width (an hour by default), or, for a chunk's first event, from the
-chunk summaries ordered by time, which hold at most one row per entity and
-chunk: even a player with a third of all events is spread over every hour in
-which they were active.  Session numbers are the
-running count of starts, again split into a per-chunk offset and a
-within-chunk running sum.
+"""Inactivity-gap sessions per entity, built from pieces so no entity lands in one task.
+
+A new session starts at an event whose gap to the entity's previous event exceeds the limit.
+The events of each (entity, chunk of time) are first cut into pieces at such gaps and summed up,
+one row for each piece.  Pieces of neighbouring chunks are then joined where the gap between them
+is within the limit.  Events are shuffled once, and an entity has at most a few pieces for each
+hour in which it was active, even one with a third of all events.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def sessionize(
+def _run(start: str, previous_end: Column, order: str, keys: list[str], gap_seconds: int) -> Column:
+    """Running number of the session that a row belongs to, within ``keys``."""
+    apart = F.unix_micros(start) - F.unix_micros(previous_end) > gap_seconds * 1_000_000
+    return F.sum(F.when(apart, 1).otherwise(0)).over(
+        Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
+    )
+
+
+def summarize_sessions(
     events: DataFrame,
     entity: str,
     time: str,
-    tiebreak: str,
+    amount: str,
     gap_seconds: int = 1800,
     chunk_seconds: int = 3600,
 ) -> DataFrame:
-    """Add ``session`` (1-based per entity) to each event.
+    """One row for each session of an entity: ``entity``, ``start``, ``end``, ``events`` and ``total``.
 
-    ``time`` is a timestamp column; a gap of exactly ``gap_seconds`` stays in the
-    session.  ``tiebreak`` makes the order within equal times total.
+    ``time`` is a timestamp column without nulls; a gap of exactly ``gap_seconds`` stays in the
+    session.  ``total`` sums ``amount`` without its nulls and is null if there is nothing else.
     """
-    gap_us = gap_seconds * 1_000_000
-    ev = events.withColumn("_us", F.unix_micros(F.col(time))).withColumn(
-        "_chunk", F.floor(F.col("_us") / F.lit(chunk_seconds * 1_000_000)).cast("long")
+    chunk = F.floor(F.unix_micros(time) / F.lit(chunk_seconds * 1_000_000))
+    rows = events.select(entity, F.col(time).alias("at"), F.col(amount).alias("amount"), chunk.alias("chunk"))
+    keys = [entity, "chunk"]
+    rows = rows.withColumn("previous", F.lag("at").over(Window.partitionBy(*keys).orderBy("at")))
+    pieces = (
+        rows.withColumn("piece", _run("at", F.col("previous"), "at", keys, gap_seconds))
+        .groupBy(*keys, "piece")
+        .agg(F.min("at").alias("start"), F.max("at").alias("end"), F.count("*").alias("events"), F.sum("amount").alias("total"))
     )
-    in_chunk = Window.partitionBy(entity, "_chunk").orderBy("_us", tiebreak)
-    ev = ev.withColumn("_prev", F.lag("_us").over(in_chunk))
-
-    chunks = ev.groupBy(entity, "_chunk").agg(F.max("_us").alias("_last"))
-    by_chunk = Window.partitionBy(entity).orderBy("_chunk")
-    chunks = chunks.withColumn("_prev_chunk_last", F.lag("_last").over(by_chunk)).drop("_last")
-
-    ev = ev.join(chunks, [entity, "_chunk"], "inner")
-    prev = F.coalesce(F.col("_prev"), F.col("_prev_chunk_last"))
-    ev = ev.withColumn("_start", F.when(prev.isNull() | (F.col("_us") - prev > gap_us), 1).otherwise(0))
-
-    starts = ev.groupBy(entity, "_chunk").agg(F.sum("_start").alias("_starts"))
-    starts = starts.withColumn(
-        "_offset",
-        F.coalesce(F.sum("_starts").over(by_chunk.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)),
-    ).drop("_starts")
-    ev = ev.withColumn("_run", F.sum("_start").over(in_chunk.rowsBetween(Window.unboundedPreceding, 0)))
+    pieces = pieces.withColumn("previous", F.lag("end").over(Window.partitionBy(entity).orderBy("start")))
     return (
-        ev.join(starts, [entity, "_chunk"], "inner")
-        .withColumn("session", (F.col("_offset") + F.col("_run")).cast("long"))
-        .drop("_us", "_chunk", "_prev", "_prev_chunk_last", "_start", "_offset", "_run")
+        pieces.withColumn("session", _run("start", F.col("previous"), "start", [entity], gap_seconds))
+        .groupBy(entity, "session")
+        .agg(F.min("start").alias("start"), F.max("end").alias("end"), F.sum("events").alias("events"), F.sum("total").alias("total"))
+        .drop("session")
     )

@@ -15,7 +15,7 @@ from marketlens.functions.dates import event_time, parse_day, valid_time
 from marketlens.functions.labels import FREQUENCY_LABELS, tile_label
 from marketlens.functions.ratios import ratio
 from marketlens.operators.positions import equal_tiles, global_positions
-from marketlens.operators.sessions import sessionize
+from marketlens.operators.sessions import summarize_sessions
 from marketlens.plans.game import frequency_tiles
 
 
@@ -137,14 +137,14 @@ def valid_events(purchases: DataFrame) -> DataFrame:
 
 
 def session_summary(events: DataFrame, gap_seconds: int = 1800) -> DataFrame:
-    """Sessions of each player's events (id, event_at, transaction_id, amount) with an inactivity gap."""
-    sessions = sessionize(events, "id", "event_at", "transaction_id", gap_seconds)
-    return sessions.groupBy("id", "session").agg(
-        F.min("event_at").alias("session_start"),
-        F.max("event_at").alias("session_end"),
-        F.count(F.lit(1)).alias("purchases"),
-        F.sum("amount").alias("spend"),
-    ).drop("session")
+    """Sessions of each player's events (id, event_at, amount) with an inactivity gap."""
+    return summarize_sessions(events, "id", "event_at", "amount", gap_seconds).select(
+        "id",
+        F.col("start").alias("session_start"),
+        F.col("end").alias("session_end"),
+        F.col("events").alias("purchases"),
+        F.col("total").alias("spend"),
+    )
 
 
 def buyer_sessions(purchases: DataFrame, gap_seconds: int = 1800) -> DataFrame:

@@ -15,7 +15,8 @@ from marketlens.operators.cooccurrence import pair_counts
 from marketlens.operators.cumulative import cumulative_counts
 from marketlens.operators.percentiles import discrete_percentiles
 from marketlens.operators.positions import equal_tiles
-from marketlens.operators.sessions import sessionize
+from marketlens.operators.sessions import summarize_sessions
+from tests.conftest import rows_match
 
 
 def test_pair_counts_match_brute_force_across_small_batches(spark):
@@ -86,30 +87,30 @@ def test_cumulative_counts_count_strictly_lower_values(spark):
     )
 
 
-def test_sessionize_matches_a_sequential_scan(spark):
+def test_sessions_match_a_sequential_scan(spark):
     rnd = random.Random(4)
     base = dt.datetime(2024, 5, 1, 23, 0)
     rows = []
-    tx = 0
-    for player in range(6):
+    for player in [*range(6), None]:
         t = base
-        for _ in range(60):
+        for n in range(60):
             # Gaps around the limit, exactly the limit, and across midnight.
             t += dt.timedelta(seconds=rnd.choice([0, 60, 1799, 1800, 1801, 7200, 90000]))
-            tx += 1
-            rows.append((player, t, tx))
-    df = spark.createDataFrame(rows, "id long, at timestamp, tx long")
-    got = {r.tx: r.session for r in sessionize(df, "id", "at", "tx", 1800).collect()}
-    expected = {}
-    for player in range(6):
-        events = sorted((t, x) for p, t, x in rows if p == player)
-        session, previous = 0, None
-        for t, x in events:
+            rows.append((player, t, float(n) if n % 3 else None))
+    df = spark.createDataFrame(rows, "id long, at timestamp, amount double")
+    expected = []
+    for player in [*range(6), None]:
+        previous = None
+        for t, amount in sorted(((t, x) for p, t, x in rows if p == player), key=lambda e: e[0]):
             if previous is None or (t - previous).total_seconds() > 1800:
-                session += 1
-            expected[x] = session
+                expected.append([player, t, t, 0, None])
+            last = expected[-1]
+            last[2], last[3] = t, last[3] + 1
+            if amount is not None:
+                last[4] = (last[4] or 0) + amount
             previous = t
-    assert got == expected
+    for chunk_seconds in (600, 3600, 86400):
+        rows_match(summarize_sessions(df, "id", "at", "amount", 1800, chunk_seconds).collect(), expected)
 
 
 @pytest.mark.parametrize("tiles", [1, 3, 7])
