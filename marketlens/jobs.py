@@ -425,6 +425,16 @@ def purchases_merge_upsert(spark: SparkSession, root: str, daily_batches: int =
     return clean.read()
 
 
+def player_profiles_load(spark: SparkSession, root: str) -> DataFrame:
+    tables = _t(spark, root, "players", "races", "purchases")
+    table = VersionedTable(spark, _out(spark, "player_profiles_load", root), loads.PLAYER_PROFILES)
+    return loads.load_player_profiles(*tables, table)
+
+
+def daily_revenue_history(spark: SparkSession, root: str) -> DataFrame:
+    return _written(spark, root, "daily_revenue_history", loads.daily_revenue_history(*_t(spark, root, "purchases")))
+
+
 def listings_enriched_load(spark: SparkSession, root: str) -> DataFrame:
     tables = _t(spark, root, *_STAR)
     table = VersionedTable(spark, _out(spark, "listings_enriched_load", root), loads.ENRICHED_LISTINGS)

@@ -9,7 +9,7 @@ atomic commit of a :class:`~marketlens.sources.store.VersionedTable`.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     DateType,
@@ -25,7 +25,7 @@ from pyspark.sql.types import (
 from marketlens.functions.dates import add_days, event_time, parse_day, utc_day, valid_time
 from marketlens.functions.ratios import unit_price
 from marketlens.session import materialize
-from marketlens.sources.schemas import PURCHASES
+from marketlens.sources.schemas import PLAYERS, PURCHASES
 from marketlens.sources.store import VersionedTable
 
 CLEAN_COLUMNS = ("transaction_id", "id", "event_at", "item_code", "amount", "seller_id", "received_at")
@@ -193,6 +193,85 @@ def load_enriched_listings(
     return table.read()
 
 
+# Player profiles and the history of daily revenue -------------------------------------------
+
+PLAYER_PROFILES = StructType(
+    [
+        *(PLAYERS[c] for c in ("id", "tech_nickname", "class_id", "server", "registration_dt", "race_id")),
+        StructField("race", StringType()),
+        PLAYERS["payer"],
+        StructField("purchases", LongType()),
+        StructField("total_spent", DoubleType()),
+        StructField("distinct_items", LongType()),
+        StructField("first_purchase_at", TimestampType()),
+        StructField("last_purchase_at", TimestampType()),
+        StructField("favourite_item", PURCHASES["item_code"].dataType),
+    ]
+)
+
+
+def player_profiles(players: DataFrame, races: DataFrame, purchases: DataFrame) -> DataFrame:
+    """Each registered player with the race's name and a summary of all valid purchases.
+
+    Players without purchases have zero counts and spend and no times or favourite item, which is
+    the item bought most often (the lowest code among ties).  Purchases are summed up per player
+    and item first, so a player with very many of them reaches the last shuffle as few rows.
+    """
+    by_item = (
+        clean_purchases(flag_purchases(purchases))
+        .groupBy("id", "item_code")
+        .agg(F.count("*").alias("n"), F.sum("amount").alias("spent"), F.min("event_at").alias("first"), F.max("event_at").alias("last"))
+    )
+    bought = by_item.groupBy("id").agg(
+        F.sum("n").alias("purchases"),
+        F.sum("spent").alias("total_spent"),
+        F.count("*").alias("distinct_items"),
+        F.min("first").alias("first_purchase_at"),
+        F.max("last").alias("last_purchase_at"),
+        F.max_by("item_code", F.struct("n", -F.col("item_code").cast("long"))).alias("favourite_item"),
+    )
+    names = races.groupBy("race_id").agg(F.min("race").alias("race"))
+    rows = players.join(names, "race_id", "left").join(bought, "id", "left")
+    return rows.fillna(0, ["purchases", "total_spent", "distinct_items"]).select(*PLAYER_PROFILES.fieldNames())
+
+
+def load_player_profiles(players: DataFrame, races: DataFrame, purchases: DataFrame, table: VersionedTable) -> DataFrame:
+    """Replace the table of player profiles and return it."""
+    table.commit(player_profiles(players, races, purchases), drop_others=True)
+    return table.read()
+
+
+def daily_revenue_history(purchases: DataFrame) -> DataFrame:
+    """Every version of each day's revenue, as deliveries arrived.
+
+    A day gets a new version on each UTC date on which some of its valid purchases were received;
+    ``purchases``, ``buyers`` and ``revenue`` count all received up to the end of ``known_from``.
+    The version holds until ``known_until``, null for the latest.  Purchases without a time of
+    receipt never become known.
+
+    A buyer counts from the first date on which a purchase of the day was known, so the running
+    sums see one row for each day and date of receipt.
+    """
+    rows = clean_purchases(flag_purchases(purchases)).where(F.col("received_at").isNotNull())
+    by_buyer = rows.groupBy(utc_day("event_at").alias("day"), "id", utc_day("received_at").alias("known_from")).agg(
+        F.count("*").alias("purchases"), F.sum("amount").alias("revenue")
+    )
+    known_before = F.lag("known_from").over(Window.partitionBy("day", "id").orderBy("known_from"))
+    arrived = (
+        by_buyer.withColumn("new", F.col("id").isNotNull() & known_before.isNull())
+        .groupBy("day", "known_from")
+        .agg(F.sum("purchases").alias("purchases"), F.count_if("new").alias("buyers"), F.sum("revenue").alias("revenue"))
+    )
+    versions = Window.partitionBy("day").orderBy("known_from")
+    so_far = versions.rowsBetween(Window.unboundedPreceding, 0)
+    return arrived.select(
+        "day",
+        "known_from",
+        F.date_sub(F.lead("known_from").over(versions), 1).alias("known_until"),
+        *(F.sum(c).over(so_far).alias(c) for c in ("purchases", "buyers", "revenue")),
+    )
+
+
 # Reference SQL (DuckDB) over the raw tables, registered as views under their names.
 
 _DAY = (
@@ -225,3 +304,29 @@ SELECT f.id, f.city_id, c.city, f.type_id, t.type, f.total_area, f.rooms, f.ceil
 FROM flats f JOIN listings a ON a.id = f.id
 LEFT JOIN localities c ON c.city_id = f.city_id LEFT JOIN settlement_types t ON t.type_id = f.type_id
 """
+
+PLAYER_PROFILES_SQL = f"""
+WITH clean AS ({CLEAN_PURCHASES_SQL}), favourite AS (
+  SELECT id, item_code FROM clean GROUP BY id, item_code
+  QUALIFY row_number() OVER (PARTITION BY id ORDER BY count(*) DESC, item_code) = 1
+), bought AS (
+  SELECT id, count(*) AS purchases, sum(amount) AS total_spent, count(DISTINCT item_code) AS distinct_items,
+         min(event_at) AS first_purchase_at, max(event_at) AS last_purchase_at
+  FROM clean GROUP BY id)
+SELECT p.id, p.tech_nickname, p.class_id, p.server, p.registration_dt, p.race_id, r.race, p.payer,
+       coalesce(b.purchases, 0) AS purchases, coalesce(b.total_spent, 0) AS total_spent,
+       coalesce(b.distinct_items, 0) AS distinct_items, b.first_purchase_at, b.last_purchase_at,
+       f.item_code AS favourite_item
+FROM players p LEFT JOIN races r USING (race_id) LEFT JOIN bought b ON b.id = p.id LEFT JOIN favourite f ON f.id = p.id
+"""
+
+DAILY_REVENUE_HISTORY_SQL = f"""
+WITH known AS (
+  SELECT event_at::DATE AS day, received_at::DATE AS received, id, amount FROM ({CLEAN_PURCHASES_SQL})
+), versions AS (SELECT DISTINCT day, received AS known_from FROM known)
+SELECT v.day, v.known_from,
+       (lead(v.known_from) OVER (PARTITION BY v.day ORDER BY v.known_from) - 1)::DATE AS known_until,
+       count(*) AS purchases, count(DISTINCT k.id) AS buyers, sum(k.amount) AS revenue
+FROM versions v JOIN known k ON k.day = v.day AND k.received <= v.known_from
+GROUP BY v.day, v.known_from
+"""

@@ -122,6 +122,20 @@ def test_merging_a_fuller_batch_adds_its_other_rows(spark, raw, folder):
     assert quarantine.read().count() == expected_q.read().count()
 
 
+def test_revenue_history_up_to_a_date_is_what_was_known_then(spark, raw):
+    from pyspark.sql import functions as F
+
+    full = sorted(loads.daily_revenue_history(raw).collect())
+    middle = full[len(full) // 2].known_from
+    then = loads.daily_revenue_history(raw.unionAll(raw).where(F.to_date("received_at") <= F.lit(middle))).collect()
+    expected = [
+        (r.day, r.known_from, None if r.known_until is None or r.known_until >= middle else r.known_until, *r[3:])
+        for r in full
+        if r.known_from <= middle
+    ]
+    rows_match(then, expected)
+
+
 def test_report_plans_no_finished_analysis_again(spark, folder):
     planned = []
 
