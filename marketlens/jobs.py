@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from marketlens.functions.dates import utc_day
 from marketlens.models import payers, prices, recommendations, sale_time, segments
-from marketlens.plans import association, buyers, game, items, loads, market, outliers, quality, reports, revenue, survival
+from marketlens.plans import association, buyers, game, items, loads, market, outliers, price_index, quality, reports, revenue, survival
 from marketlens.plans import property as prop
 from marketlens.session import output_dir
 from marketlens.sources.store import VersionedTable, content_key
@@ -425,6 +425,10 @@ def purchases_merge_upsert(spark: SparkSession, root: str, daily_batches: int =
     return clean.read()
 
 
+def flat_price_index(spark: SparkSession, root: str) -> DataFrame:
+    return price_index.flat_price_index(*_t(spark, root, "flats", "listings"))
+
+
 def player_profiles_load(spark: SparkSession, root: str) -> DataFrame:
     tables = _t(spark, root, "players", "races", "purchases")
     table = VersionedTable(spark, _out(spark, "player_profiles_load", root), loads.PLAYER_PROFILES)
