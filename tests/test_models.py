@@ -115,6 +115,24 @@ def test_recommendations_follow_tastes(spark):
     assert recommendations.item_recommendations(purchases, catalog.where("false")).count() == 0
 
 
+def test_largest_scores_with_equal_ones(spark):
+    scores = np.random.default_rng(1).integers(0, 6, (200, 30)).astype(float)
+    for best in (1, 7, 30):
+        assert (recommendations._largest(scores, best) == np.argsort(-scores, axis=1, kind="stable")[:, :best]).all()
+
+
+def test_purchases_are_counted_in_one_pass(spark):
+    """The last purchase of each buyer is the one received last, then the one with the largest transaction id."""
+    at = dt.datetime(2024, 1, 1)
+    rows = [(1, 5, 1, at), (2, 5, 2, at), (2, 5, 2, at), (0, 5, 2, at), (3, 6, 1, None), (4, None, 1, at)]
+    purchases = spark.createDataFrame(rows, "transaction_id long, id long, item_code int, received_at timestamp")
+    catalog = spark.createDataFrame([(1,), (2,)], "item_code int")
+    found = recommendations.purchase_counts(purchases, catalog)
+    assert sorted(map(tuple, found.where("id is not null").collect())) == [(5, 1, 1.0, False), (5, 2, 2.0, True), (6, 1, 1.0, True)]
+    assert [tuple(r) for r in found.where("id is null").collect()] == [(None, 1, 1.0, False)]
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("LogicalRDD [transaction_id") == 1
+
+
 @pytest.mark.parametrize("model", ["payer_propensity_model", "item_recommendations", "flat_price_model", "listing_sale_time_model", "flat_kmeans_segments"])
 def test_models_take_odd_tables(spark, odd, model):
     assert getattr(jobs, model)(spark, odd).count() > 0
