@@ -111,8 +111,11 @@ def merge_purchase_batch(
     flagged = flag_purchases(batch)
     quarantine.commit(quarantined_purchases(flagged).withColumn("_batch", F.lit(batch_id)), part="_batch")
     valid = clean_purchases(flagged).withColumn("_day", event_day())
+    if not clean.part_names():  # every row is new
+        clean.commit(valid, part="_day")
+        return clean.read()
     # One row per event day of the batch, here and below: bounded by the calendar span, not the rows.
-    days = [r[0] for r in valid.select("_day").distinct().collect()]
+    days = [r[0] for r in flagged.where(F.col("reason").isNull()).select(event_day()).distinct().collect()]
     stored = clean.read(parts=days).select("transaction_id", F.struct(*CLEAN_COLUMNS).alias("_stored"))
     rows = materialize(
         valid.join(stored, "transaction_id", "left")

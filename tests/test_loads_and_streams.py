@@ -11,6 +11,7 @@ import datetime as dt
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from marketlens.plans import loads, reports
 from marketlens.sources.schemas import PURCHASES
@@ -112,6 +113,14 @@ def test_merging_daily_batches_in_any_order_equals_the_load(spark, raw, folder):
     rows_match(clean.read().collect(), expected)
 
 
+def test_first_merge_writes_its_rows_without_comparing_them(spark, raw, folder, monkeypatch):
+    """Nothing is committed that they could be compared with, so no copy of them is stored on the way."""
+    clean, quarantine = _tables(spark, folder, "first")
+    monkeypatch.setattr(loads, "materialize", None)
+    merged = loads.merge_purchase_batch(raw, clean, quarantine, "first").collect()
+    rows_match(merged, loads.load_clean_purchases(raw, *_tables(spark, folder, "whole")).collect())
+
+
 def test_merging_a_fuller_batch_adds_its_other_rows(spark, raw, folder):
     expected_clean, expected_q = _tables(spark, folder, "load")
     expected = loads.load_clean_purchases(raw, expected_clean, expected_q).collect()
