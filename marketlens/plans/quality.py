@@ -27,7 +27,12 @@ def _stack(table: str, counts: DataFrame, rules: Sequence[str]) -> DataFrame:
 
 
 def _rows_minus_distinct(df: DataFrame, key: str) -> Column:
-    return F.count(F.lit(1)) - F.count_distinct(key)
+    """Aggregate: rows without the distinct values of ``key``.
+
+    The values are counted in a query of their own, so tasks hold bare keys; beside other
+    aggregates each key would carry a copy of all of them.
+    """
+    return F.count(F.lit(1)) - df.select(key).distinct().agg(F.count(key)).scalar()
 
 
 def _dangling(rows_per_key: DataFrame, key: str, reference: DataFrame, ref_key: str | None = None) -> Column:

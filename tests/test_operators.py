@@ -6,6 +6,7 @@ import datetime as dt
 import itertools
 import math
 import random
+import re
 from collections import Counter
 
 import pytest
@@ -16,6 +17,7 @@ from marketlens.operators.cumulative import cumulative_counts
 from marketlens.operators.percentiles import discrete_percentiles
 from marketlens.operators.positions import equal_tiles
 from marketlens.operators.sessions import summarize_sessions
+from marketlens.plans import quality
 from tests.conftest import rows_match
 
 
@@ -119,3 +121,12 @@ def test_equal_tiles_sizes_differ_by_at_most_one(spark, tiles):
     tiled = equal_tiles(df, tiles, [F.col("x"), F.col("id")])
     sizes = sorted(r["count"] for r in tiled.groupBy("tile").count().collect())
     assert sizes[-1] - sizes[0] <= 1 and sum(sizes) == 50
+
+
+def test_repeated_keys_are_counted_from_the_keys_alone(spark):
+    """Beside other aggregates, a task would hold a copy of all of them for each key."""
+    rows = spark.createDataFrame([(1, 5), (1, 6), (None, 7), (2, None)], "key long, other long")
+    found = rows.agg(quality._rows_minus_distinct(rows, "key"), F.count("other"), F.count_if(F.col("other") > 5))
+    assert tuple(found.first()) == (2, 3, 2)
+    held = re.findall(r"Aggregate\(keys=\[key#\d+L?\], functions=\[(.*?)\]", found._jdf.queryExecution().executedPlan().toString())
+    assert held and not any(held)
