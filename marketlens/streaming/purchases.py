@@ -89,11 +89,15 @@ def once_per_transaction(handle: Callable[[DataFrame, int], None], seen: Version
         tag = f"batch:{batch_id}"
         if seen.has_tag(tag):
             return
-        rows = batch.dropDuplicates(["transaction_id"]).withColumn("_day", event_day())
-        days = [r[0] for r in rows.select("_day").distinct().collect()]
-        fresh = rows.join(seen.read(parts=days).select("transaction_id"), "transaction_id", "left_anti")
-        handle(fresh.drop("_day"), batch_id)
-        seen.commit(fresh.select("transaction_id", "_day"), part="_day", replace=False, tag=tag)
+        days = [r[0] for r in batch.select(event_day()).distinct().collect()]
+        fresh = batch.dropDuplicates(["transaction_id"]).join(seen.read(parts=days).select("transaction_id"), "transaction_id", "left_anti")
+        # Kept, so that the rows are shuffled once for all that is written from them.
+        fresh.persist()
+        try:
+            handle(fresh, batch_id)
+            seen.commit(fresh.select("transaction_id", event_day().alias("_day")), part="_day", replace=False, tag=tag)
+        finally:
+            fresh.unpersist()
 
     return each
 
@@ -182,13 +186,10 @@ def ingest_purchases(
 
 
 def timed_events(deliveries: DataFrame) -> DataFrame:
-    """Deliveries with a valid day and time, with their UTC event time and delay in seconds."""
+    """Deliveries with a valid day and time: who paid what, the UTC event time and the delay in microseconds."""
     day = parse_day("date")
-    return (
-        deliveries.where(day.isNotNull() & valid_time("time"))
-        .withColumn("event_at", event_time(day, "time"))
-        .withColumn("_delay", F.unix_micros("received_at") - F.unix_micros("event_at"))
-    )
+    timed = deliveries.where(day.isNotNull() & valid_time("time")).withColumn("event_at", event_time(day, "time"))
+    return timed.select("transaction_id", "id", "amount", "event_at", (F.unix_micros("received_at") - F.unix_micros("event_at")).alias("_delay"))
 
 
 def on_time(max_hours: int) -> Column:

@@ -121,6 +121,17 @@ def test_first_merge_writes_its_rows_without_comparing_them(spark, raw, folder,
     rows_match(merged, loads.load_clean_purchases(raw, *_tables(spark, folder, "whole")).collect())
 
 
+def test_stream_batches_are_kept_while_they_are_handled(spark, folder):
+    batch = spark.createDataFrame([(1, dt.datetime(2024, 3, 1)), (1, dt.datetime(2024, 3, 1)), (2, dt.datetime(2024, 3, 2))], "transaction_id long, event_at timestamp")
+    handled = []
+    handle = streams.once_per_transaction(
+        lambda rows, _: handled.append((rows.storageLevel.useDisk, rows.count())), VersionedTable(spark, f"{folder}/seen", streams.SEEN_STATE)
+    )
+    handle(batch, 0)
+    handle(batch.unionAll(batch.withColumn("transaction_id", F.lit(3))), 1)
+    assert handled == [(True, 2), (True, 1)]
+
+
 def test_merging_a_fuller_batch_adds_its_other_rows(spark, raw, folder):
     expected_clean, expected_q = _tables(spark, folder, "load")
     expected = loads.load_clean_purchases(raw, expected_clean, expected_q).collect()
