purchases_stream_ingest: find repeated deliveries without sorting before the shuffle

Symptom: Tasks that read purchases spill to disk once their share of the rows is larger than their memory.
Evidence: Repeated transactions were looked for before the shuffle, by sorting all rows a task had read, and once more to list event days. 5.5 million purchases (0.1 GB) on 6 cores with 0.12 of a 4 GB heap for data: 334 MB spilled to disk, up to 50 MB of memory in a task.
Fix: Rows go to the task of their transaction unsorted and are compared there. Event days come from the batch itself, and only if the clean table has rows to compare with.
Effect: at 1 GB of input CPU 1456 -> 1175 s, shuffle 5.39 -> 4.50 GB, spill 0.26 -> 0.00 GB, read 9.43 -> 7.22 GB, longest task 21 -> 19 s, peak JVM execution memory of a task 537 -> 235 MB; at 6 GB of input CPU 7095 -> 6641 s, shuffle 33.82 -> 28.54 GB, spill 4.37 -> 0.00 GB, read 59.79 -> 49.41 GB, longest task 29 -> 20 s, peak JVM execution memory of a task 571 -> 302 MB; with hot keys, at 1 GB of input CPU 1326 -> 1830 s, shuffle 5.34 -> 4.45 GB, spill 0.26 -> 0.00 GB, read 9.65 -> 7.30 GB, longest task 20 -> 30 s, peak JVM execution memory of a task 537 -> 235 MB.

@@ -172,10 +172,11 @@ def ingest_purchases(
             )
         if clean.has_tag(tag):
             return
-        valid = clean_purchases(flagged).withColumn("_day", event_day())
-        days = [r[0] for r in valid.select("_day").distinct().collect()]
-        written = clean.read(parts=days).select("transaction_id")
-        fresh = valid.join(written, "transaction_id", "left_anti")
+        # Copies are few: sent to one task as they are, no task has to sort all rows that it reads to find them.
+        fresh = clean_purchases(flagged.repartition("transaction_id")).withColumn("_day", event_day())
+        if clean.part_names():
+            days = [r[0] for r in flagged.where(F.col("reason").isNull()).select(event_day()).distinct().collect()]
+            fresh = fresh.join(clean.read(parts=days).select("transaction_id"), "transaction_id", "left_anti")
         clean.commit(fresh, part="_day", replace=False, tag=tag)
 
     run_batches(read_stream(spark, source, PURCHASES, files_per_trigger), handle, checkpoint, "purchases_ingest")

@@ -224,6 +224,47 @@ def test_stream_ingest_restarts_without_loss_or_repeat(spark, raw, folder):
     assert len(arrivals) == 3
 
 
+def test_stream_ingest_sorts_no_rows_before_copies_meet(spark, raw, folder, monkeypatch):
+    """A task may read far more rows than it can hold, so it passes them on as they are."""
+    plans = []
+    commit = VersionedTable.commit
+
+    def noted(table, df, *args, **kwargs):
+        if table.schema == loads.CLEAN_PURCHASES:
+            plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return commit(table, df, *args, **kwargs)
+
+    monkeypatch.setattr(VersionedTable, "commit", noted)
+    _write_arrivals(spark, raw, f"{folder}/src", 1)
+    streams.ingest_purchases(spark, f"{folder}/src/arrival-*", *_tables(spark, folder, "plan"), f"{folder}/plan/_checkpoint")
+    assert len(plans) == 1
+    before_shuffle = next(steps for steps in plans[0].split("Exchange") if "InMemoryTableScan" in steps)
+    assert "Sort" not in before_shuffle and "Aggregate" not in before_shuffle
+
+
+def test_stream_ingest_keeps_one_row_of_each_id_and_of_those_without(spark, folder):
+    base = dt.datetime(2024, 3, 2, 12, 0, tzinfo=UTC)
+    # Made up for the test: copies that differ, rows without an id, and a copy in the second batch.
+    batches = [
+        [
+            _row(1, 3, "2024-03-02", "10:00:00", 1, 5.0, base),
+            _row(1, 3, "2024-03-01", "10:00:00", 1, 6.0, base),
+            _row(None, 4, "2024-03-02", "11:00:00", 1, 7.0, base),
+            _row(None, 4, "2024-03-02", "11:00:00", 1, 7.0, base),
+            _row(2, None, "2024-03-02", "11:00:00", 1, 8.0, None),
+        ],
+        [_row(2, None, "2024-03-02", "11:00:00", 1, 8.0, None), _row(3, 3, "2024-03-02", "10:00:00", 1, -5.0, base)],
+    ]
+    clean, quarantine = _tables(spark, folder, "ids")
+    for i, rows in enumerate(batches):
+        spark.createDataFrame(rows, PURCHASES).coalesce(1).write.parquet(f"{folder}/src/arrival-{i}")
+        streams.ingest_purchases(spark, f"{folder}/src/arrival-*", clean, quarantine, f"{folder}/ids/_checkpoint")
+    found = clean.read().select("transaction_id", "amount").collect()
+    assert sorted((r[0] or 0) for r in found) == [0, 1, 2]
+    assert {r.amount for r in found} <= {5.0, 6.0, 7.0, 8.0}
+    assert [r.reason for r in quarantine.read().collect()] == ["negative_amount"]
+
+
 def test_stream_daily_revenue_leaves_out_late_rows_and_replays_once(spark, raw, folder):
     from pyspark.sql import functions as F
 
